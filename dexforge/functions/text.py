@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _fold(s):
@@ -27,13 +28,13 @@ def _search_key(s):
     return stripped.strip().casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def casefold(texts: pd.Series) -> pd.Series:
     """Full Unicode case folding (so 'Straße' and 'STRASSE' compare equal)."""
     return texts.map(_fold, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def search_key(texts: pd.Series) -> pd.Series:
     """Matching key of a typed name: NFKD, combining marks removed, outer white
     space trimmed, then full case folding."""

@@ -135,3 +135,274 @@ def preview_species(spark, feed_dir):
 def preview_artwork(spark, feed_dir):
     cat = _catalog(spark, feed_dir)
     return ov.preview_artwork(cat["pokemon"], cat["pokemon_sprites"], 5)
+
+
+# --- types, moves and ranking ------------------------------------------------------
+
+def form_defensive_matchups(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.form_defensive_matchups(cat["pokemon_types"], cat["type_efficacy"])
+
+
+def type_efficacy_matrix(spark, feed_dir):
+    return analytics.type_efficacy_matrix(_catalog(spark, feed_dir)["type_efficacy"])
+
+
+def damaging_coverage(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.damaging_coverage(cat["pokemon_moves"], cat["moves"], cat["type_efficacy"])
+
+
+def move_power_by_type(spark, feed_dir):
+    return analytics.move_power_by_type(_catalog(spark, feed_dir)["moves"])
+
+
+def stat_rank_in_generation(spark, feed_dir):
+    return analytics.stat_rank_in_generation(_overview(_catalog(spark, feed_dir)))
+
+
+def type_combo_summary(spark, feed_dir):
+    return analytics.type_combo_summary(_overview(_catalog(spark, feed_dir)))
+
+
+def strongest_by_type(spark, feed_dir):
+    return analytics.strongest_by_type(_overview(_catalog(spark, feed_dir)), 3)
+
+
+def heaviest_by_generation(spark, feed_dir):
+    return analytics.heaviest_by_generation(_overview(_catalog(spark, feed_dir)))
+
+
+def stat_outliers(spark, feed_dir):
+    return analytics.stat_outliers(_overview(_catalog(spark, feed_dir)))
+
+
+def approx_total_quantiles_by_type(spark, feed_dir):
+    return analytics.approx_total_quantiles_by_type(_overview(_catalog(spark, feed_dir)))
+
+
+def nearest_forms_by_stats(spark, feed_dir):
+    from dexforge.operators.similarity import exact_knn
+    from dexforge.plans.overview import STAT_NAMES
+    view = _overview(_catalog(spark, feed_dir))
+    stats = list(STAT_NAMES.values())
+    pts = view.filter(" AND ".join(f"{s} IS NOT NULL" for s in stats)).select("id", *stats)
+    return exact_knn(pts, "id", stats, k=5)
+
+
+# --- species, forms and evolution ---------------------------------------------------
+
+def generation_summary(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.generation_summary(cat["pokemon_species"], cat["pokemon"])
+
+
+def forms_per_species(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.forms_per_species(cat["pokemon_species"], cat["pokemon"])
+
+
+def duplicate_form_names(spark, feed_dir):
+    return analytics.duplicate_form_names(_catalog(spark, feed_dir)["pokemon"])
+
+
+def evolution_stat_gain(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.evolution_stat_gain(cat["pokemon_species"], cat["pokemon"], _overview(cat))
+
+
+def chain_consistency(spark, feed_dir):
+    return analytics.chain_consistency(_catalog(spark, feed_dir)["pokemon_species"])
+
+
+def evolution_chain_roots(spark, feed_dir):
+    return analytics.evolution_chain_roots(_catalog(spark, feed_dir)["pokemon_species"])
+
+
+def evolution_trigger_summary(spark, feed_dir):
+    return analytics.evolution_trigger_summary(_catalog(spark, feed_dir)["pokemon_evolution"])
+
+
+def species_name_search(spark, feed_dir, query: str | None = None):
+    cat = _catalog(spark, feed_dir)
+    feeds = cat.feeds
+    if query is None:
+        # Search for the English name of the lowest species id, typed in capitals.
+        row = feeds["local_names"].filter((F.col("kind") == "species")
+                                          & (F.col("local_language_id") == 9)
+                                          & F.col("name").isNotNull()) \
+            .agg(F.min_by("name", "entity_id")).first()
+        query = (row[0] or "").upper()
+    return analytics.species_name_search(feeds["pokemon_species"], feeds["local_names"], query)
+
+
+def missing_english_names(spark, feed_dir):
+    feeds = _catalog(spark, feed_dir).feeds
+    return analytics.missing_english_names(feeds["local_names"], feeds["pokemon_species"],
+                                           feeds["moves"])
+
+
+def english_move_names(spark, feed_dir):
+    return analytics.english_move_names(_catalog(spark, feed_dir).feeds["local_names"], 9)
+
+
+# --- learnsets ---------------------------------------------------------------------
+
+def move_learner_counts(spark, feed_dir):
+    return analytics.move_learner_counts(_catalog(spark, feed_dir)["pokemon_moves"])
+
+
+def signature_moves(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return analytics.signature_moves(cat["pokemon_moves"], cat["pokemon"])
+
+
+def learn_method_mix(spark, feed_dir):
+    return analytics.learn_method_mix(_catalog(spark, feed_dir)["pokemon_moves"])
+
+
+def learnset_changes_between_versions(spark, feed_dir):
+    return analytics.learnset_changes_between_versions(_catalog(spark, feed_dir)["pokemon_moves"])
+
+
+def level_up_sequence(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    level_up = cat.codes.get("move_method").filter(F.col("id") == 1)
+    return analytics.level_up_sequence(cat["pokemon_moves"], level_up)
+
+
+def hot_move_learners(spark, feed_dir):
+    return analytics.hot_move_learners(_catalog(spark, feed_dir)["pokemon_moves"], 1)
+
+
+def approx_learners_per_move(spark, feed_dir):
+    return analytics.approx_learners_per_move(_catalog(spark, feed_dir)["pokemon_moves"])
+
+
+# --- dex texts ---------------------------------------------------------------------
+
+def flavor_text_distinct(spark, feed_dir):
+    return analytics.flavor_text_distinct(_catalog(spark, feed_dir)["pokemon_flavor_text"])
+
+
+def flavor_word_counts(spark, feed_dir):
+    return analytics.flavor_word_counts(_catalog(spark, feed_dir)["pokemon_flavor_text"])
+
+
+def similar_flavor_texts(spark, feed_dir):
+    from dexforge.operators.similarity import similar_sets
+    texts = _catalog(spark, feed_dir)["pokemon_flavor_text"]
+    docs = analytics.folded_words(texts).select(
+        "species_id", "version_id", F.array_distinct("__words").alias("word_set"))
+    pairs = similar_sets(docs, "species_id", "version_id", "word_set", min_similarity=0.7)
+    return pairs.select("species_id", F.col("item_a").alias("version_a"),
+                        F.col("item_b").alias("version_b"), "similarity")
+
+
+# --- data quality ------------------------------------------------------------------
+
+def stat_key_violations(spark, feed_dir):
+    return quality.stat_key_violations(_catalog(spark, feed_dir).feeds["pokemon_stats"])
+
+
+def required_field_violations(spark, feed_dir):
+    return quality.required_field_violations(_catalog(spark, feed_dir).feeds)
+
+
+def orphan_references(spark, feed_dir):
+    return quality.orphan_references(_catalog(spark, feed_dir).feeds)
+
+
+def species_parent_orphans(spark, feed_dir):
+    return quality.species_parent_orphans(_catalog(spark, feed_dir).feeds["pokemon_species"])
+
+
+def domain_violations(spark, feed_dir):
+    feeds = _catalog(spark, feed_dir).feeds
+    return quality.domain_violations(feeds["pokemon_stats"], feeds["pokemon_types"])
+
+
+def null_profile(spark, feed_dir):
+    return quality.null_profile(_catalog(spark, feed_dir).feeds)
+
+
+def data_quality_report(spark, feed_dir):
+    return quality.data_quality_report(_catalog(spark, feed_dir).rejects())
+
+
+# --- models ------------------------------------------------------------------------
+
+def legendary_classifier(spark, feed_dir):
+    from dexforge.plans import learning
+    cat = _catalog(spark, feed_dir)
+    return learning.legendary_classifier(cat["pokemon_species"], cat["pokemon"], _overview(cat))
+
+
+def stat_profile_clusters(spark, feed_dir):
+    from dexforge.plans import learning
+    return learning.stat_profile_clusters(_overview(_catalog(spark, feed_dir)))
+
+
+# --- sprites ----------------------------------------------------------------------
+
+def sprite_base64(spark, feed_dir):
+    from dexforge.plans import sprites
+    return sprites.sprite_base64(_catalog(spark, feed_dir).feeds["sprite_files"])
+
+
+def sprite_size_summary(spark, feed_dir):
+    from dexforge.plans import sprites
+    return sprites.sprite_size_summary(_catalog(spark, feed_dir).feeds["sprite_files"])
+
+
+# --- files written and read back ------------------------------------------------------
+
+def export_form_ids(spark, feed_dir):
+    from dexforge.sources.keylist import export_keys, read_keys
+    cat = _catalog(spark, feed_dir)
+    path = new_work_dir(spark, "form-ids")
+    written = export_keys(cat["pokemon"], "id", path)
+    ids = read_keys(spark, path, "pokemon_id")
+    return ids.withColumn("__written", F.lit(written)).drop("__written")
+
+
+def publish_learnsets_by_version(spark, feed_dir):
+    from dexforge.operators.writes import TableStore, publish_batch
+    cat = _catalog(spark, feed_dir)
+    store = TableStore(spark, new_work_dir(spark, "learnsets"))
+    publish_batch(store, {"pokemon_moves": cat["pokemon_moves"]},
+                  {"pokemon_moves": ["version_group_id"]})
+    from dexforge.plans.loads import LEARNSET_COLUMNS
+    return store.read("pokemon_moves").select(*LEARNSET_COLUMNS)
+
+
+def csv_truncate_evolution(spark, feed_dir):
+    from dexforge.plans.loads import EVOLUTION_FIELDS, truncate_records
+    cat = _catalog(spark, feed_dir)
+    kept, short = truncate_records(cat.feeds["evolution_records"], len(EVOLUTION_FIELDS))
+    short.select("line", "fields").write.parquet(new_work_dir(spark, "evolution-rejects"))
+    return kept.select("line", "fields")
+
+
+def fetch_feeds(spark, feed_dir):
+    """Fetch every feed file and each curated form's three images.
+
+    The feed files are the Parquet feeds under ``feed_dir`` (a missing one
+    aborts); the images are fetched from the sprite mirror and count as
+    absent when they cannot be read. Returns (kind, key, url, length).
+    """
+    from dexforge.sources.assets import fetch_optional, fetch_required
+    from dexforge.sources.feeds import FEED_NAMES
+    from dexforge.plans.loads import SPRITE_ROOT
+    cat = _catalog(spark, feed_dir)
+    base = feed_dir if "://" in feed_dir else "file://" + feed_dir
+    manifest = spark.createDataFrame(
+        [(name, "feed", f"{base.rstrip('/')}/{name}.parquet") for name in FEED_NAMES],
+        "key string, kind string, url string")
+    feeds = fetch_required(manifest, concurrency=8)
+    images = fetch_optional(cat["pokemon"].select("id"), "id", {
+        "front_default": SPRITE_ROOT + "{id}.png",
+        "front_shiny": SPRITE_ROOT + "shiny/{id}.png",
+        "back_default": SPRITE_ROOT + "back/{id}.png"}, concurrency=8)
+    return feeds.unionByName(images.select("key", "kind", "url", "content")) \
+        .select("kind", "key", "url", F.length("content").cast("bigint").alias("length"))

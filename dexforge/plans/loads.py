@@ -532,3 +532,88 @@ def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) ->
     table = out.select("pokemon_id", *SPRITE_KINDS, "official_artwork_url")
     rejects = rejects_of(ignored, "pokemon_sprites", "path", DROPPED, ["path"])
     return Loaded("pokemon_sprites", table, rejects)
+
+
+# --- abilities and egg groups ----------------------------------------------------
+
+ABILITY_FEED_SCHEMAS = {
+    "abilities": "id bigint, identifier string, generation_id bigint, is_main_series int",
+    "pokemon_abilities": "pokemon_id bigint, ability_id bigint, is_hidden int, slot int",
+    "egg_groups": "id bigint, identifier string",
+    "pokemon_egg_groups": "species_id bigint, egg_group_id bigint",
+    "ability_prose": "ability_id bigint, local_language_id bigint, short_effect string, "
+                     "effect string",
+}
+
+
+def load_abilities(abilities: DataFrame, generations: DataFrame) -> Loaded:
+    """Curated abilities: first row per id, boolean main-series flag; a NULL
+    label or an unknown generation is set aside."""
+    winners, losers = first_wins(abilities, ["id"], "abilities")
+    bad_null = check_not_null(winners, ["identifier"])
+    named = winners.filter(F.col("identifier").isNotNull())
+    ok, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
+    table = ok.select("id", "identifier", "generation_id",
+                      int_to_bool("is_main_series").alias("is_main_series"))
+    rejects = union_rejects([
+        losers,
+        rejects_of(bad_null, "abilities", F.col("__rule"), SET_ASIDE),
+        rejects_of(bad_gen, "abilities", "foreign_key:generation_id", SET_ASIDE),
+    ])
+    return Loaded("abilities", table, rejects)
+
+
+def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame) -> Loaded:
+    """Curated form abilities: one ability per (form, slot), first row wins.
+
+    A form or ability that is not curated stops the load (``LoadError``)."""
+    winners, losers = first_wins(rows.filter(F.col("pokemon_id").isNotNull()
+                                             & F.col("slot").isNotNull()),
+                                 ["pokemon_id", "slot"], "pokemon_abilities")
+    _, bad_form = split_foreign_key(winners, "pokemon_id", forms, "id")
+    _, bad_ability = split_foreign_key(winners, "ability_id", abilities, "id")
+    for bad, what in ((bad_form, "form"), (bad_ability, "ability")):
+        first = bad.limit(1).collect()
+        if first:
+            raise LoadError(f"pokemon_abilities names an unknown {what}: {first[0].asDict()}")
+    table = winners.select("pokemon_id", "slot", "ability_id",
+                           int_to_bool("is_hidden").alias("is_hidden"))
+    return Loaded("pokemon_abilities", table, losers)
+
+
+def load_egg_groups(groups: DataFrame) -> Loaded:
+    """Curated egg groups: one (id, identifier) per id, first row wins."""
+    winners, losers = first_wins(groups, ["id"], "egg_groups")
+    bad_null = check_not_null(winners, ["identifier"])
+    table = winners.filter(F.col("identifier").isNotNull()).select("id", "identifier")
+    rejects = union_rejects([losers, rejects_of(bad_null, "egg_groups", F.col("__rule"),
+                                                SET_ASIDE)])
+    return Loaded("egg_groups", table, rejects)
+
+
+def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFrame) -> Loaded:
+    """Curated species egg groups: unknown species are dropped, an unknown egg
+    group stops the load; one row per (species, egg group)."""
+    sp = species.select(F.col("id").alias("__sid"))
+    known = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_semi")
+    unknown = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_anti")
+    _, bad_group = split_foreign_key(known, "egg_group_id", groups, "id")
+    first = bad_group.limit(1).collect()
+    if first:
+        raise LoadError(f"pokemon_egg_groups names an unknown egg group: {first[0].asDict()}")
+    winners, losers = first_wins(known, ["species_id", "egg_group_id"], "pokemon_egg_groups")
+    table = winners.select("species_id", "egg_group_id")
+    rejects = union_rejects([
+        rejects_of(unknown, "pokemon_egg_groups", "foreign_key:species_id", DROPPED), losers])
+    return Loaded("pokemon_egg_groups", table, rejects)
+
+
+def load_ability_prose(prose: DataFrame, abilities: DataFrame) -> Loaded:
+    """Curated ability prose: the English short effect of each known ability;
+    the long text is dropped."""
+    english = prose.filter(F.col("local_language_id") == ENGLISH)
+    known = english.join(abilities.select(F.col("id").alias("__aid")),
+                         F.col("ability_id") == F.col("__aid"), "left_semi")
+    winners, losers = first_wins(known, ["ability_id"], "ability_prose")
+    table = winners.select("ability_id", "short_effect")
+    return Loaded("ability_prose", table, losers)

@@ -1 +1,157 @@
-"""placeholder"""
+"""Data-quality queries over the raw feeds.
+
+They size the cleaning work before (or instead of) a load: repeated keys,
+NULLs in required columns, references to absent parents, values outside
+their domain, and a per-column profile. Each feed is scanned once per query
+and child values are pre-aggregated before any join, so a hot key costs one
+row in the join instead of all its repeats.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dexforge.functions.columns import blank_to_int
+from dexforge.operators.constraints import union_rejects
+from dexforge.sources.feeds import ORDER
+
+# Feed columns that the curated tables declare NOT NULL (or key).
+REQUIRED_COLUMNS = {
+    "pokemon_stats": ["pokemon_id", "stat_id", "base_stat", "effort"],
+    "pokemon_types": ["pokemon_id", "slot"],
+    "pokemon_moves": ["pokemon_id", "version_group_id", "move_id", "pokemon_move_method_id"],
+    "flavor_texts": ["species_id", "version_id", "flavor_text"],
+    "pokemon": ["id", "identifier"],
+    "pokemon_species": ["id", "identifier"],
+    "moves": ["id", "identifier", "priority"],
+    "type_efficacy": ["damage_type_id", "target_type_id", "damage_factor"],
+}
+
+# References between feeds: (child feed, column, parent feed, parent column, code list).
+REFERENCES = (
+    ("pokemon", "species_id", "pokemon_species", "id", None),
+    ("pokemon_stats", "pokemon_id", "pokemon", "id", None),
+    ("pokemon_types", "pokemon_id", "pokemon", "id", None),
+    ("pokemon_moves", "pokemon_id", "pokemon", "id", None),
+    ("pokemon_moves", "move_id", "moves", "id", None),
+    ("flavor_texts", "species_id", "pokemon_species", "id", None),
+    ("pokemon_types", "type_id", "code_lists", "id", "type"),
+    ("moves", "type_id", "code_lists", "id", "type"),
+    ("pokemon_species", "generation_id", "code_lists", "id", "generation"),
+    ("moves", "generation_id", "code_lists", "id", "generation"),
+    ("pokemon_moves", "pokemon_move_method_id", "code_lists", "id", "move_method"),
+)
+
+# Feeds profiled by default by ``null_profile``.
+PROFILED_FEEDS = ("code_lists", "type_efficacy", "pokemon_species", "pokemon", "pokemon_stats",
+                  "pokemon_types", "moves", "pokemon_moves", "flavor_texts", "evolution_records")
+
+
+def stat_key_violations(stats: DataFrame) -> DataFrame:
+    """(form, stat) pairs on more than one row; NULL stat ids form their own pair.
+
+    n counts the rows; distinct_values the distinct (base_stat, effort)
+    combinations, NULL counting as a value.
+    """
+    per_value = stats.groupBy("pokemon_id", "stat_id", "base_stat", "effort") \
+                     .agg(F.count(F.lit(1)).alias("__n"))
+    per_key = per_value.groupBy("pokemon_id", "stat_id").agg(
+        F.sum("__n").cast("bigint").alias("n"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_values"))
+    return per_key.filter(F.col("n") > 1)
+
+
+def required_field_violations(feeds: Mapping[str, DataFrame],
+                              required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
+                              ) -> DataFrame:
+    """NULL count of every required feed column, one row each, zeros included."""
+    parts = []
+    for table, cols in required.items():
+        counts = feeds[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+        parts.append(counts.selectExpr(
+            f"stack({len(cols)}, {stack}) as (column, nulls)")
+            .select(F.lit(table).alias("table"), "column", F.col("nulls").cast("bigint")))
+    return union_rejects(parts)
+
+
+def _parent_values(feeds: Mapping[str, DataFrame], parent: str, key: str,
+                   code: str | None) -> DataFrame:
+    df = feeds[parent]
+    if code:
+        df = df.filter(F.col("list") == code)
+    return df.select(F.col(key).alias("__pk")).distinct().withColumn("__hit", F.lit(True))
+
+
+def orphan_references(feeds: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
+    """Per reference: non-NULL child rows and those naming no parent value."""
+    parts = []
+    for child, col, parent, key, code in references:
+        values = feeds[child].filter(F.col(col).isNotNull()) \
+                             .groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+        joined = values.join(_parent_values(feeds, parent, key, code),
+                             F.col("__v") == F.col("__pk"), "left")
+        parts.append(joined.agg(
+            F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0))
+             .cast("bigint").alias("orphans"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("checked"))
+            .select(F.lit(f"{child}.{col}").alias("reference"), "orphans", "checked"))
+    return union_rejects(parts)
+
+
+def species_parent_orphans(species: DataFrame) -> DataFrame:
+    """(id, parent_id) pairs whose parent id names no species anywhere in the feed."""
+    pairs = species.filter(F.col("evolves_from_species_id").isNotNull()
+                           & (F.col("evolves_from_species_id") != "")) \
+                   .select("id", blank_to_int("evolves_from_species_id", "bigint",
+                                              "pokemon_species.evolves_from_species_id")
+                           .alias("parent_id")).distinct()
+    ids = species.select(F.col("id").alias("parent_id")).distinct()
+    return pairs.join(ids, "parent_id", "left_anti").select("id", "parent_id")
+
+
+def domain_violations(stats: DataFrame, slots: DataFrame) -> DataFrame:
+    """Counts of each stat id outside 1-6 and each slot outside {1, 2}."""
+    s = stats.filter(~F.col("stat_id").between(1, 6)) \
+             .groupBy(F.col("stat_id").cast("int").alias("value")).agg(F.count(F.lit(1)).alias("rows")) \
+             .select(F.lit("stat_id").alias("rule"), "value", F.col("rows").cast("bigint"))
+    t = slots.filter(~F.col("slot").isin(1, 2)) \
+             .groupBy(F.col("slot").cast("int").alias("value")).agg(F.count(F.lit(1)).alias("rows")) \
+             .select(F.lit("slot").alias("rule"), "value", F.col("rows").cast("bigint"))
+    return s.unionByName(t)
+
+
+def null_profile(feeds: Mapping[str, DataFrame], tables: Sequence[str] = PROFILED_FEEDS
+                 ) -> DataFrame:
+    """Per (feed, column): rows, NULLs and exact '' values (text columns only).
+
+    One aggregate per feed computes all of its columns in a single scan.
+    """
+    parts = []
+    for table in tables:
+        df = feeds[table].drop(*[c for c in ORDER if c in feeds[table].columns])
+        types = dict(df.dtypes)
+        cols = list(df.columns)
+        aggs = [F.count(F.lit(1)).alias("__rows")]
+        for i, c in enumerate(cols):
+            aggs.append(F.count_if(F.col(c).isNull()).cast("bigint").alias(f"n{i}"))
+            blank = F.count_if(F.col(c) == "") if types[c] == "string" else F.lit(0)
+            aggs.append(blank.cast("bigint").alias(f"b{i}"))
+        counts = df.agg(*aggs)
+        stack = ", ".join(f"'{c}', n{i}, b{i}" for i, c in enumerate(cols))
+        parts.append(counts.selectExpr(
+            "__rows", f"stack({len(cols)}, {stack}) as (column, nulls, blanks)")
+            .select(F.lit(table).alias("table"), "column",
+                    F.col("__rows").cast("bigint").alias("rows"),
+                    F.col("nulls").cast("bigint"), F.col("blanks").cast("bigint")))
+    return union_rejects(parts)
+
+
+def data_quality_report(rejects: DataFrame) -> DataFrame:
+    """Per (table, rule, outcome): how many feed rows a load dropped, set aside
+    or overwrote. ``rejects`` is the union of the loaders' rejects."""
+    return rejects.groupBy("table", "rule", "outcome") \
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

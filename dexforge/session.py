@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
+# Settings fixed when a session starts: no web UI and no console progress bars.
+SESSION_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to an existing session (runtime SQL confs only)."""
@@ -37,10 +43,10 @@ def build_session(app_name: str = "dexforge", master: str | None = None,
 
     The Spark UI stays off: batch jobs do not need a web server.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    for key, value in {**SESSION_CONF, **RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
