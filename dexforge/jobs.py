@@ -327,7 +327,7 @@ def null_profile(spark, feed_dir):
 
 
 def data_quality_report(spark, feed_dir):
-    return quality.data_quality_report(_catalog(spark, feed_dir).rejects())
+    return _catalog(spark, feed_dir).reject_counts()
 
 
 # --- models ------------------------------------------------------------------------

@@ -19,7 +19,6 @@ schema and can be written to one quarantine table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,12 +36,23 @@ class LoadError(RuntimeError):
     """A load broke a rule that must stop it (strict mode or a fatal reference)."""
 
 
-@dataclass
 class Loaded:
-    """A curated table and the feed rows it did not take."""
-    name: str
-    table: DataFrame
-    rejects: DataFrame
+    """A curated table and the feed rows it did not take.
+
+    ``rejects`` may be given as a function; the frame is then built on first
+    use only, so a query that never looks at rejects never plans them.
+    """
+
+    def __init__(self, name: str, table: DataFrame, rejects):
+        self.name = name
+        self.table = table
+        self._rejects = rejects
+
+    @property
+    def rejects(self) -> DataFrame:
+        if callable(self._rejects):
+            self._rejects = self._rejects()
+        return self._rejects
 
     def set_aside(self) -> DataFrame:
         return self.rejects.filter(F.col("outcome") == SET_ASIDE)

@@ -6,14 +6,16 @@ or loops forever (a cycle, or a path into one).
 
 Pointer doubling replaces every open node's pointer by its pointer's pointer
 in each round, so a chain of length L is resolved in about log2(L) rounds of
-one equi-join each, whatever the chain lengths. The state is checkpointed
-each round so the lineage stays short. The loop stops when no node is open,
-or when the open nodes are closed under the parent relation, which proves
-that each of them lies on or leads into a cycle.
+one equi-join each, whatever the chain lengths. Each round's state is
+checkpointed, which cuts the lineage, and the check of a round reads the
+checkpointed copy. The loop stops when no node is open, or when
+the open nodes are closed under the parent relation, which proves that each
+of them lies on or leads into a cycle.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,28 @@ CYCLE = "cycle"
 OPEN = "open"
 
 
+def _hop(state: DataFrame, base: DataFrame) -> DataFrame:
+    """Follow one more link for every open node (a join with the static edges)."""
+    open_rows = state.filter(F.col("status") == OPEN)
+    b = base.select(F.col("id").alias("b_id"), F.col("parent").alias("b_parent"),
+                    F.col("pexists").alias("b_exists"))
+    stepped = open_rows.join(b, F.col("anc") == F.col("b_id"), "inner").select(
+        "id", "parent",
+        F.when(F.col("b_parent").isNotNull() & F.col("b_exists"), F.col("b_parent"))
+         .otherwise(F.col("anc")).alias("anc"),
+        F.when(F.col("b_parent").isNotNull() & F.col("b_exists"), F.col("dist") + 1)
+         .otherwise(F.col("dist")).alias("dist"),
+        F.when(F.col("b_parent").isNull(), F.lit(ROOT))
+         .when(F.col("b_exists").isNull(), F.lit(BROKEN))
+         .otherwise(F.lit(OPEN)).alias("status"),
+        F.when(F.col("b_parent").isNotNull() & F.col("b_exists").isNull(), F.col("b_parent"))
+         .alias("missing_id"))
+    return state.filter(F.col("status") != OPEN).unionByName(stepped)
+
+
 def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent",
-                   max_rounds: int = 64) -> DataFrame:
+                   max_rounds: int = 64, linear_hops: int = 4,
+                   broadcast_rows: int = 1_000_000) -> DataFrame:
     """Resolve every node's chain.
 
     ``nodes`` must be unique on ``id_col``. Returns one row per node:
@@ -34,13 +56,22 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     ``depth`` (links followed to the root, NULL unless root), ``status``
     (root, broken or cycle), and ``missing_id`` (for broken chains, the
     absent parent id that ends the chain).
+
+    The first ``linear_hops`` links are followed one at a time inside one
+    plan (chains are usually short); longer chains then continue by pointer
+    doubling.
     """
     checkpoint_root(nodes.sparkSession)
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = edges.select(F.col("id").alias("pid"), F.lit(True).alias("pexists"))
-    first = edges.join(ids, F.col("parent") == F.col("pid"), "left")
+    base = edges.join(ids, F.col("parent") == F.col("pid"), "left").drop("pid") \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+    # Under the row bound the edge table is broadcast to every hop, so the hops
+    # run without shuffles; over it they shuffle on the node id.
+    small = base.count() <= broadcast_rows
+    edge_side = F.broadcast(base) if small else base
     # anc: the node reached so far; dist: links followed to it.
-    state = first.select(
+    state = base.select(
         "id", "parent",
         F.when(F.col("parent").isNull() | F.col("pexists").isNull(), F.col("id"))
          .otherwise(F.col("parent")).alias("anc"),
@@ -51,22 +82,34 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
          .otherwise(F.lit(OPEN)).alias("status"),
         F.when(F.col("parent").isNotNull() & F.col("pexists").isNull(), F.col("parent"))
          .alias("missing_id"),
-    ).checkpoint()
+    )
+    for _ in range(linear_hops):
+        state = _hop(state, edge_side)
+    state = state.checkpoint()
+    held = [base]
 
     for _ in range(max_rounds):
         open_rows = state.filter(F.col("status") == OPEN)
-        if open_rows.isEmpty():
-            break
-        # Closed under parent: every open node's parent is open -> all cycles.
+        # One job per round: how many nodes are open, and how many of them have
+        # a parent that is not open. When none leaks, the open nodes are closed
+        # under the parent relation: every one of them is on or leads into a cycle.
         open_ids = open_rows.select(F.col("id").alias("oid"))
-        leaks = open_rows.join(open_ids, F.col("parent") == F.col("oid"), "left_anti")
-        if leaks.isEmpty():
+        if small:
+            open_ids = F.broadcast(open_ids)
+        probe = open_rows.join(open_ids, F.col("parent") == F.col("oid"), "left").agg(
+            F.count(F.lit(1)).alias("open"), F.count_if(F.col("oid").isNull()).alias("leaks")
+        ).first()
+        if probe["open"] == 0:
+            break
+        if probe["leaks"] == 0:
             state = state.withColumn(
                 "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status")))
             break
         hop = state.select(F.col("id").alias("h_id"), F.col("anc").alias("h_anc"),
                            F.col("dist").alias("h_dist"), F.col("status").alias("h_status"),
                            F.col("missing_id").alias("h_missing"))
+        if small:
+            hop = F.broadcast(hop)
         jumped = open_rows.join(hop, F.col("anc") == F.col("h_id"), "inner").select(
             "id", "parent",
             F.col("h_anc").alias("anc"),
@@ -77,6 +120,8 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     else:
         state = state.withColumn(
             "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status")))
+    for df in held:
+        df.unpersist()
 
     is_root = F.col("status") == ROOT
     return state.select(

@@ -87,8 +87,10 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
     fewer rows only when fewer than k other points exist.
     """
     dims = list(dims)
+    # The points are read by every pass below; materialise them once.
     pts = points.select(F.col(id_col).alias("__id"),
-                        *[F.col(d).cast("double").alias(f"__x{i}") for i, d in enumerate(dims)])
+                        *[F.col(d).cast("double").alias(f"__x{i}") for i, d in enumerate(dims)]
+                        ).checkpoint()
     xs = [f"__x{i}" for i in range(len(dims))]
     stats = pts.agg(F.count(F.lit(1)).alias("n"),
                     *[F.variance(x).alias(f"v{i}") for i, x in enumerate(xs)],

@@ -162,8 +162,13 @@ class TableStore:
         return path
 
     def is_complete(self, path: str) -> bool:
-        """A Spark write is complete when its success marker exists."""
-        return path_exists(self.spark, f"{path}/_SUCCESS")
+        """A Spark write is complete when its success marker exists; a folder
+        of partitions is complete when every partition is."""
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return True
+        parts = [n for n in list_names(self.spark, path) if "=" in n]
+        return bool(parts) and all(path_exists(self.spark, f"{path}/{n}/_SUCCESS")
+                                   for n in parts)
 
     # manifests
     def manifests(self) -> list[str]:

@@ -25,6 +25,9 @@ BUILD_ORDER = (
     "moves", "type_efficacy", "pokemon_flavor_text", "pokemon_evolution", "pokemon_moves",
     "pokemon_sprites")
 
+# Curated tables that other tables reference.
+PARENT_TABLES = ("generations", "types", "pokemon_species", "pokemon", "moves")
+
 # Primary keys of the curated tables.
 TABLE_KEYS = {
     "generations": ["id"],
@@ -79,6 +82,10 @@ class Catalog:
             return self._given[name]
         return self.loaded(name).table
 
+    def use_published(self, name: str, df: DataFrame) -> None:
+        """Read ``name`` from ``df`` (e.g. its written copy) from now on."""
+        self._given[name] = df
+
     __getitem__ = table
 
     def _build(self, name: str) -> Loaded:
@@ -117,6 +124,16 @@ class Catalog:
     def rejects(self, names=BUILD_ORDER) -> DataFrame:
         return union_rejects([self.loaded(n).rejects for n in names])
 
+    def reject_counts(self, names=BUILD_ORDER) -> DataFrame:
+        """(table, rule, outcome, rows) per load. Each table's rejects are
+        counted in their own job and the small results are combined."""
+        parts = []
+        for n in names:
+            counts = self.loaded(n).rejects.groupBy("table", "rule", "outcome") \
+                         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            parts.append(counts.checkpoint())
+        return union_rejects(parts)
+
 
 def _count_rows(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """(table, rows) of published tables, counted from their files."""
@@ -138,7 +155,6 @@ def build_catalog(catalog: Catalog, out_root: str, strict: bool = False,
     store = TableStore(spark, out_root)
     version = store.new_version()
     paths = {}
-    rejects = []
     for name in BUILD_ORDER:
         loaded = catalog.loaded(name)
         if strict:
@@ -146,9 +162,13 @@ def build_catalog(catalog: Catalog, out_root: str, strict: bool = False,
             if first:
                 raise LoadError(f"strict build: {name} set a row aside: {first[0].asDict()}")
         paths[name] = store.write(loaded.table, version, name)
-        rejects.append(loaded.rejects)
+        if quarantine:
+            # Each table's rejects land in their own part of the quarantine table.
+            store.write(loaded.rejects, version, f"_rejects/table={name}")
+        # Children check their references against the written copy.
+        catalog.use_published(name, spark.read.parquet(paths[name]))
     if quarantine:
-        paths["_rejects"] = store.write(union_rejects(rejects), version, "_rejects")
+        paths["_rejects"] = store.table_path(version, "_rejects")
     store.publish(paths, {"version": version})
     return _count_rows(spark, {n: p for n, p in paths.items() if n in TABLE_KEYS})
 

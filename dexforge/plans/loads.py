@@ -43,14 +43,27 @@ def _order():
     return [F.col(SRC_FILE), F.col(SRC_ROW)]
 
 
-def first_wins(df: DataFrame, keys, table: str) -> tuple[DataFrame, DataFrame]:
+class _Later:
+    """A frame built only when first used (for rejects nobody may read)."""
+
+    def __init__(self, build):
+        self.build = build
+
+
+def first_wins(df: DataFrame, keys, table: str) -> tuple[DataFrame, _Later]:
     """(first row per key in stored order, the later rows as 'overwritten' rejects)."""
     ranked = rank_within_key(df, keys, _order())
     winners = ranked.filter("__rn = 1").drop("__rn")
-    losers = rejects_of(ranked.filter("__rn > 1"), table, "primary_key", OVERWRITTEN)
+    losers = _Later(lambda: rejects_of(ranked.filter("__rn > 1"), table, "primary_key",
+                                       OVERWRITTEN))
     return winners, losers
 
 
+def _union(parts) -> DataFrame:
+    """Union of reject frames, building any ``_Later`` part."""
+    return union_rejects([p.build() if isinstance(p, _Later) else p for p in parts])
+
+
 def code_list(code_lists: DataFrame, name: str, label: str = "identifier") -> DataFrame:
     """First (id, label) row per id of one code list, broadcast after a size check."""
     rows = code_lists.filter(F.col("list") == name)
@@ -103,7 +116,7 @@ def load_generations(code_lists: DataFrame, codes: CodeLists | None = None) -> L
     good = winners.filter(F.col("identifier").isNotNull())
     table = _lookup(good, "parent_id", codes.labels("region", "main_region"), "main_region")
     table = table.select(F.col("id").cast("bigint"), F.col("main_region"), F.col("identifier"))
-    rejects = union_rejects([losers, rejects_of(bad, "generations", F.col("__rule"), SET_ASIDE)])
+    rejects = lambda: _union([losers, rejects_of(bad, "generations", F.col("__rule"), SET_ASIDE)])
     return Loaded("generations", table, rejects)
 
 
@@ -117,7 +130,7 @@ def load_types(code_lists: DataFrame, generations: DataFrame) -> Loaded:
     ok, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
     table = ok.select("id", "identifier", F.col("generation_id").cast("bigint"),
                       damage_class("class_id").alias("damage_class"))
-    rejects = union_rejects([
+    rejects = lambda: _union([
         losers,
         rejects_of(bad_null, "types", F.col("__rule"), SET_ASIDE),
         rejects_of(bad_gen, "types", "foreign_key:generation_id", SET_ASIDE),
@@ -168,7 +181,6 @@ def load_species(species: DataFrame, code_lists: DataFrame, local_names: DataFra
     bad_null = check_not_null(parsed, ["identifier"])
     named = parsed.filter(F.col("identifier").isNotNull())
     in_gen, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
-    in_gen = in_gen.persist()
 
     chains = resolve_chains(in_gen, "id", "evolves_from_species_id")
     broken = chains.filter(F.col("status") == BROKEN).select(F.col("id").alias("__bid"))
@@ -184,7 +196,7 @@ def load_species(species: DataFrame, code_lists: DataFrame, local_names: DataFra
     genus = english_genus(local_names)
     out = out.join(genus, F.col("id") == F.col("__g_id"), "left").drop("__g_id")
     table = out.select(*SPECIES_COLUMNS)
-    rejects = union_rejects([
+    rejects = lambda: _union([
         losers,
         rejects_of(bad_null, "pokemon_species", F.col("__rule"), SET_ASIDE),
         rejects_of(bad_gen, "pokemon_species", "foreign_key:generation_id", SET_ASIDE),
@@ -214,7 +226,7 @@ def load_forms(pokemon: DataFrame, species: DataFrame) -> Loaded:
     named = parsed.filter(F.col("identifier").isNotNull())
     ok, bad_species = split_foreign_key(named, "species_id", species, "id")
     table = ok.select(*FORM_COLUMNS)
-    rejects = union_rejects([
+    rejects = lambda: _union([
         losers,
         rejects_of(bad_null, "pokemon", F.col("__rule"), SET_ASIDE),
         rejects_of(bad_species, "pokemon", "foreign_key:species_id", SET_ASIDE),
@@ -232,15 +244,19 @@ def _direct_load(feed: DataFrame, table: str, key, not_null, domain_col: str, do
     bad_domain = rest.filter(~in_domain)
     rest = rest.filter(in_domain)
     unique, repeated = duplicate_key_rows(rest, key)
-    parts = [
-        rejects_of(bad_null, table, F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_domain, table, f"range:{domain_col}", SET_ASIDE),
-        rejects_of(repeated, table, "primary_key", SET_ASIDE),
-    ]
+    broken = []
     for col, parent, pkey in references:
         unique, bad = split_foreign_key(unique, col, parent, pkey)
-        parts.append(rejects_of(bad, table, f"foreign_key:{col}", SET_ASIDE))
-    loaded = Loaded(table, unique.select(*columns), union_rejects(parts))
+        broken.append((col, bad))
+
+    def rejects():
+        return union_rejects([
+            rejects_of(bad_null, table, F.col("__rule"), SET_ASIDE),
+            rejects_of(bad_domain, table, f"range:{domain_col}", SET_ASIDE),
+            rejects_of(repeated, table, "primary_key", SET_ASIDE),
+        ] + [rejects_of(bad, table, f"foreign_key:{col}", SET_ASIDE) for col, bad in broken])
+
+    loaded = Loaded(table, unique.select(*columns), rejects)
     if strict:
         first = loaded.set_aside().limit(1).collect()
         if first:
@@ -300,7 +316,7 @@ def load_moves(moves: DataFrame, code_lists: DataFrame, local_names: DataFrame,
         .filter("__rn = 1").select(F.col("move_id").alias("__n_id"), "name")
     out = out.join(names, F.col("id") == F.col("__n_id"), "left").drop("__n_id")
     table = out.select(*MOVE_COLUMNS)
-    rejects = union_rejects([
+    rejects = lambda: _union([
         losers,
         rejects_of(bad_null, "moves", F.col("__rule"), SET_ASIDE),
         rejects_of(bad_gen, "moves", "foreign_key:generation_id", SET_ASIDE),
@@ -321,7 +337,7 @@ def load_type_efficacy(cells: DataFrame, types: DataFrame) -> Loaded:
     bad = check_not_null(winners, ["damage_factor"])
     table = winners.filter(F.col("damage_factor").isNotNull()) \
                    .select("damage_type_id", "target_type_id", "damage_factor")
-    rejects = union_rejects([
+    rejects = lambda: _union([
         rejects_of(unknown, "type_efficacy", "foreign_key:type", DROPPED),
         losers,
         rejects_of(bad, "type_efficacy", F.col("__rule"), SET_ASIDE),
@@ -348,7 +364,7 @@ def load_flavor_text(texts: DataFrame, species: DataFrame) -> Loaded:
                 .withColumn("flavor_text", flatten_breaks("flavor_text"))
     winners, losers = first_wins(rest, ["species_id", "version_id"], "pokemon_flavor_text")
     table = winners.select("species_id", "version_id", "flavor_text")
-    rejects = union_rejects([
+    rejects = lambda: _union([
         rejects_of(other, "pokemon_flavor_text", "language", DROPPED),
         rejects_of(unknown, "pokemon_flavor_text", "foreign_key:species_id", DROPPED),
         rejects_of(bad, "pokemon_flavor_text", F.col("__rule"), SET_ASIDE),
@@ -415,8 +431,8 @@ def load_evolution(records: DataFrame, code_lists: DataFrame, species: DataFrame
     parsed = parsed.withColumn("time_of_day", blank_to_null("time_of_day"))
     ranked = rank_within_key(parsed, ["id"], [F.col("line")])
     winners = ranked.filter("__rn = 1").drop("__rn")
-    losers = rejects_of(ranked.filter("__rn > 1"), "pokemon_evolution", "primary_key",
-                        OVERWRITTEN)
+    losers = _Later(lambda: rejects_of(ranked.filter("__rn > 1"), "pokemon_evolution",
+                                       "primary_key", OVERWRITTEN))
     out = _lookup(winners, "evolution_trigger_id",
                   codes.labels("evolution_trigger", "evolution_trigger"), "evolution_trigger")
     out = _lookup(out, "trigger_item_id", codes.labels("item", "trigger_item"), "trigger_item")
@@ -427,7 +443,7 @@ def load_evolution(records: DataFrame, code_lists: DataFrame, species: DataFrame
     out, bad_trade = split_foreign_key(out, "trade_species_id", species, "id")
     out, bad_move = split_foreign_key(out, "known_move_id", moves, "id")
     table = out.select(*EVOLUTION_COLUMNS)
-    rejects = union_rejects([
+    rejects = lambda: _union([
         rejects_of(short, "pokemon_evolution", "field_count", SET_ASIDE),
         rejects_of(unparsable, "pokemon_evolution", "not_integer", SET_ASIDE),
         losers,
@@ -473,7 +489,7 @@ def load_learnsets(feed: DataFrame, code_lists: DataFrame, forms: DataFrame, mov
     cleaned, dropped = clean_learnset_rows(feed, codes, forms, moves)
     winners, losers = first_wins(cleaned, list(LEARNSET_KEY), "pokemon_moves")
     table = winners.select(*LEARNSET_COLUMNS)
-    rejects = union_rejects([
+    rejects = lambda: _union([
         rejects_of(dropped, "pokemon_moves", "foreign_key:method_form_move", DROPPED),
         losers,
     ])
@@ -530,7 +546,7 @@ def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) ->
                          F.concat(F.lit(root + "other/official-artwork/"),
                                   F.col("pokemon_id").cast("string"), F.lit(".png")))
     table = out.select("pokemon_id", *SPRITE_KINDS, "official_artwork_url")
-    rejects = rejects_of(ignored, "pokemon_sprites", "path", DROPPED, ["path"])
+    rejects = lambda: rejects_of(ignored, "pokemon_sprites", "path", DROPPED, ["path"])
     return Loaded("pokemon_sprites", table, rejects)
 
 
@@ -555,7 +571,7 @@ def load_abilities(abilities: DataFrame, generations: DataFrame) -> Loaded:
     ok, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
     table = ok.select("id", "identifier", "generation_id",
                       int_to_bool("is_main_series").alias("is_main_series"))
-    rejects = union_rejects([
+    rejects = lambda: _union([
         losers,
         rejects_of(bad_null, "abilities", F.col("__rule"), SET_ASIDE),
         rejects_of(bad_gen, "abilities", "foreign_key:generation_id", SET_ASIDE),
@@ -578,7 +594,7 @@ def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame)
             raise LoadError(f"pokemon_abilities names an unknown {what}: {first[0].asDict()}")
     table = winners.select("pokemon_id", "slot", "ability_id",
                            int_to_bool("is_hidden").alias("is_hidden"))
-    return Loaded("pokemon_abilities", table, losers)
+    return Loaded("pokemon_abilities", table, losers.build)
 
 
 def load_egg_groups(groups: DataFrame) -> Loaded:
@@ -586,7 +602,7 @@ def load_egg_groups(groups: DataFrame) -> Loaded:
     winners, losers = first_wins(groups, ["id"], "egg_groups")
     bad_null = check_not_null(winners, ["identifier"])
     table = winners.filter(F.col("identifier").isNotNull()).select("id", "identifier")
-    rejects = union_rejects([losers, rejects_of(bad_null, "egg_groups", F.col("__rule"),
+    rejects = lambda: _union([losers, rejects_of(bad_null, "egg_groups", F.col("__rule"),
                                                 SET_ASIDE)])
     return Loaded("egg_groups", table, rejects)
 
@@ -603,7 +619,7 @@ def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFra
         raise LoadError(f"pokemon_egg_groups names an unknown egg group: {first[0].asDict()}")
     winners, losers = first_wins(known, ["species_id", "egg_group_id"], "pokemon_egg_groups")
     table = winners.select("species_id", "egg_group_id")
-    rejects = union_rejects([
+    rejects = lambda: _union([
         rejects_of(unknown, "pokemon_egg_groups", "foreign_key:species_id", DROPPED), losers])
     return Loaded("pokemon_egg_groups", table, rejects)
 
@@ -616,4 +632,4 @@ def load_ability_prose(prose: DataFrame, abilities: DataFrame) -> Loaded:
                          F.col("ability_id") == F.col("__aid"), "left_semi")
     winners, losers = first_wins(known, ["ability_id"], "ability_prose")
     table = winners.select("ability_id", "short_effect")
-    return Loaded("ability_prose", table, losers)
+    return Loaded("ability_prose", table, losers.build)
