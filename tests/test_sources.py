@@ -43,7 +43,7 @@ def test_strict_csv_fails_on_bad_records(spark, scratch, body):
 
 
 def test_written_feed_round_trips(spark, scratch):
-    src = spark.createDataFrame([(1, None, "x"), (2, "", 'q"t'), (3, "a\r\n\fb", "c,d")],
+    src = spark.createDataFrame([(1, None, "x"), (2, "", 'q"t'), (3, "a\r\n\fb\n", " c,d ")],
                                 "id bigint, a string, b string")
     out = os.path.join(scratch, "feed")
     write_csv(src.coalesce(1), out)
