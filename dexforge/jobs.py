@@ -9,6 +9,8 @@ directory, the folder the cluster shares.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from dexforge.plans.catalog import Catalog, build_catalog as _build, rebuild_cat
 from dexforge.session import configure, new_work_dir
 from dexforge.sources.feeds import Feeds
 
+log = logging.getLogger(__name__)
+
 
 def _catalog(spark: SparkSession, feed_dir: str) -> Catalog:
     configure(spark)
@@ -358,12 +362,13 @@ def sprite_size_summary(spark, feed_dir):
 # --- files written and read back ------------------------------------------------------
 
 def export_form_ids(spark, feed_dir):
+    """Write the sorted curated form ids as a text list and read it back."""
     from dexforge.sources.keylist import export_keys, read_keys
     cat = _catalog(spark, feed_dir)
     path = new_work_dir(spark, "form-ids")
     written = export_keys(cat["pokemon"], "id", path)
-    ids = read_keys(spark, path, "pokemon_id")
-    return ids.withColumn("__written", F.lit(written)).drop("__written")
+    log.info("wrote %d form ids to %s", written, path)
+    return read_keys(spark, path, "pokemon_id")
 
 
 def publish_learnsets_by_version(spark, feed_dir):

@@ -25,8 +25,8 @@ BUILD_ORDER = (
     "moves", "type_efficacy", "pokemon_flavor_text", "pokemon_evolution", "pokemon_moves",
     "pokemon_sprites")
 
-# Curated tables that other tables reference.
-PARENT_TABLES = ("generations", "types", "pokemon_species", "pokemon", "moves")
+# Curated tables written once per catalogue because many plans read them.
+MATERIALISED = ("pokemon_species",)
 
 # Primary keys of the curated tables.
 TABLE_KEYS = {
@@ -80,7 +80,14 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        return self.loaded(name).table
+        loaded = self.loaded(name)
+        if name in MATERIALISED and not getattr(loaded, "_materialised", False):
+            # Species come out of an iterative chain resolution and are read by
+            # forms, dex texts, evolutions and the overview: write them once to
+            # the checkpoint folder and let every reader scan that copy.
+            loaded.table = loaded.table.checkpoint()
+            loaded._materialised = True
+        return loaded.table
 
     def use_published(self, name: str, df: DataFrame) -> None:
         """Read ``name`` from ``df`` (e.g. its written copy) from now on."""
