@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexforge.sources.feeds import ORDER
@@ -105,9 +105,17 @@ def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def duplicate_key_rows(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (unique-key rows, rows whose key repeats).
 
-    Counted per key with a window, so each row is shuffled once by its key.
+    Keys are counted with a partial (map-side) aggregate and the counts are
+    joined back, so a key repeated on a large share of the rows never has to
+    sit in one task; NULL key values compare equal, as in a grouping.
     """
-    counted = df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    renamed = [F.col(k).alias(f"__key{i}") for i, k in enumerate(key)]
+    counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("__n"))
+    cond = None
+    for i, k in enumerate(key):
+        c = F.col(k).eqNullSafe(F.col(f"__key{i}"))
+        cond = c if cond is None else cond & c
+    counted = df.join(counts, cond, "inner").drop(*[f"__key{i}" for i in range(len(key))])
     return (counted.filter(F.col("__n") == 1).drop("__n"),
             counted.filter(F.col("__n") > 1).drop("__n"))
 

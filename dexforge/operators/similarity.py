@@ -85,12 +85,29 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
 
     Returns (id, rank, neighbour_id, distance) with rank 1..k; a point has
     fewer rows only when fewer than k other points exist.
+
+    Identical points are collapsed first: of each group of points with the
+    same coordinates only the k + 1 lowest ids can ever be anybody's
+    neighbours (equal distances are broken by id), so the search runs over
+    those, and every other member of a large group simply gets the k lowest
+    ids of its group at distance 0. A coordinate shared by a large share of
+    all points therefore never produces all pairs.
     """
     dims = list(dims)
+    src = points.select(F.col(id_col).alias("__id"),
+                        *[F.col(d).cast("double").alias(f"__x{i}") for i, d in enumerate(dims)])
+    xs_all = [f"__x{i}" for i in range(len(dims))]
+    ranked = src.withColumn("__r", F.row_number().over(
+        Window.partitionBy(*xs_all).orderBy("__id")))
     # The points are read by every pass below; materialise them once.
-    pts = points.select(F.col(id_col).alias("__id"),
-                        *[F.col(d).cast("double").alias(f"__x{i}") for i, d in enumerate(dims)]
-                        ).checkpoint()
+    pts = ranked.filter(F.col("__r") <= k + 1).drop("__r").checkpoint()
+    crowd = ranked.filter(F.col("__r") > k + 1).select("__id", *xs_all)
+    lowest = pts.select(F.col("__id").alias("__nid"), *xs_all) \
+        .withColumn("__nr", F.row_number().over(Window.partitionBy(*xs_all).orderBy("__nid"))) \
+        .filter(F.col("__nr") <= k)
+    crowd_rows = crowd.join(lowest, xs_all).select(
+        F.col("__id").cast("bigint").alias("id"), F.col("__nr").cast("int").alias("rank"),
+        F.col("__nid").cast("bigint").alias("neighbour_id"), F.lit(0.0).alias("distance"))
     xs = [f"__x{i}" for i in range(len(dims))]
     stats = pts.agg(F.count(F.lit(1)).alias("n"),
                     *[F.variance(x).alias(f"v{i}") for i, x in enumerate(xs)],
@@ -99,7 +116,7 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
     n = stats["n"]
     schema = "id bigint, rank int, neighbour_id bigint, distance double"
     if n is None or n < 2:
-        return points.sparkSession.createDataFrame([], schema)
+        return points.sparkSession.createDataFrame([], schema).unionByName(crowd_rows)
     order = sorted(range(len(xs)), key=lambda i: -(stats[f"v{i}"] or 0.0))
     g = [xs[i] for i in order[:min(grid_dims, len(xs))]]
     spans = [max((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0), 1e-9)
@@ -162,6 +179,7 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
     w_final = Window.partitionBy("__id").orderBy("__d", "b__id")
     best = cand.select("__id", "b__id", "__d") \
                .withColumn("rank", F.row_number().over(w_final)).filter(F.col("rank") <= k)
-    return best.select(F.col("__id").cast("bigint").alias("id"), F.col("rank").cast("int"),
-                       F.col("b__id").cast("bigint").alias("neighbour_id"),
-                       F.col("__d").cast("double").alias("distance"))
+    found = best.select(F.col("__id").cast("bigint").alias("id"), F.col("rank").cast("int"),
+                        F.col("b__id").cast("bigint").alias("neighbour_id"),
+                        F.col("__d").cast("double").alias("distance"))
+    return found.unionByName(crowd_rows)

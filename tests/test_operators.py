@@ -89,6 +89,7 @@ def test_exact_knn_matches_brute_force(spark):
     rnd = random.Random(5)
     pts = [(i, *[rnd.randint(0, 20) for _ in range(6)]) for i in range(400)]
     pts += [(1000 + i, 500, 500, 500, 500, 500, 500) for i in range(3)]   # far, tied cluster
+    pts += [(2000 + i, 7, 7, 7, 7, 7, 7) for i in range(60)]              # many copies
     df = spark.createDataFrame(pts, "id bigint, a int, b int, c int, d int, e int, f int")
     got = rows(exact_knn(df, "id", list("abcdef"), k=5), "id", "rank", "neighbour_id")
     want = []
