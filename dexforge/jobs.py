@@ -411,3 +411,30 @@ def fetch_feeds(spark, feed_dir):
         "back_default": SPRITE_ROOT + "back/{id}.png"}, concurrency=8)
     return feeds.unionByName(images.select("key", "kind", "url", "content")) \
         .select("kind", "key", "url", F.length("content").cast("bigint").alias("length"))
+
+
+# --- further catalogue queries -------------------------------------------------------
+
+def type_attack_reach(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    matchups = analytics.form_defensive_matchups(cat["pokemon_types"], cat["type_efficacy"])
+    return analytics.type_attack_reach(matchups)
+
+
+def learnset_by_game(spark, feed_dir, version_group_id: int | None = None):
+    """One version group's learnsets, read from the table split by version group.
+
+    Only that group's folder is scanned (partition pruning). Without a group
+    the latest version group present is used.
+    """
+    from dexforge.operators.writes import TableStore, publish_batch
+    from dexforge.plans.loads import LEARNSET_COLUMNS
+    cat = _catalog(spark, feed_dir)
+    store = TableStore(spark, new_work_dir(spark, "learnsets-by-game"))
+    publish_batch(store, {"pokemon_moves": cat["pokemon_moves"]},
+                  {"pokemon_moves": ["version_group_id"]})
+    table = store.read("pokemon_moves")
+    if version_group_id is None:
+        version_group_id = table.agg(F.max("version_group_id")).first()[0]
+    return table.filter(F.col("version_group_id") == F.lit(version_group_id)) \
+                .select(*LEARNSET_COLUMNS)

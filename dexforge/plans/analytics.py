@@ -399,3 +399,14 @@ def flavor_word_counts(texts: DataFrame) -> DataFrame:
     return per_entry.groupBy("version_id", "word").agg(
         F.sum("__n").cast("bigint").alias("occurrences"),
         F.count(F.lit(1)).cast("bigint").alias("entries"))
+
+
+def type_attack_reach(matchups: DataFrame) -> DataFrame:
+    """Per attacking type: forms it hits for at least double damage, forms that
+    resist it, forms immune to it, out of all typed forms."""
+    m = F.col("multiplier")
+    return matchups.groupBy("attacking_type_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("forms"),
+        F.count_if(m >= 2.0).cast("bigint").alias("super_effective"),
+        F.count_if((m > 0.0) & (m < 1.0)).cast("bigint").alias("resisted"),
+        F.count_if(m == 0.0).cast("bigint").alias("immune"))
