@@ -7,7 +7,11 @@ writes to lies under the checkpoint directory that the cluster names in
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +35,52 @@ SESSION_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings above to an existing session (runtime SQL confs only)."""
+    """Apply the settings above to an existing session (runtime SQL confs only)
+    and make the package importable by the Python workers."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    ship_code(spark)
     return spark
 
 
+def _package_zip() -> tuple[bytes, str]:
+    """The package's Python files as zip bytes, and a digest naming them."""
+    import dexforge
+    root = os.path.dirname(os.path.abspath(dexforge.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:16]
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Distribute this package to the executors once per SparkContext.
+
+    UDFs and ``mapInPandas`` functions are pickled by reference, so workers
+    must import ``dexforge``. The package is zipped into the shared
+    checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_dexforge_code", None):
+        return
+    data, digest = _package_zip()
+    path = f"{checkpoint_root(spark)}/dexforge-code/dexforge-{digest}.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        out = fs.create(jpath, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(path)
+    sc._dexforge_code = path
+
+
 def build_session(app_name: str = "dexforge", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
