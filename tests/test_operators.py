@@ -128,3 +128,43 @@ def test_similar_sets_finds_near_copies_and_exact_jaccard(spark):
 def test_jaccard_expression(spark):
     df = spark.createDataFrame([(["a", "b"], ["b", "c"])], "x array<string>, y array<string>")
     assert df.select(jaccard(F.col("x"), F.col("y"))).first()[0] == 1 / 3
+
+
+def test_apply_defaults_fills_only_absent_columns(spark):
+    from dexforge.operators.constraints import apply_defaults
+    df = spark.createDataFrame([(1, None)], "id int, is_default boolean")
+    out = apply_defaults(df, {"is_default": True, "effort": 0},
+                         {"is_default": "boolean", "effort": "int"})
+    assert out.first().asDict() == {"id": 1, "is_default": None, "effort": 0}
+
+
+def test_blank_to_null_and_filters(spark):
+    from dexforge.functions.columns import blank_to_null
+    df = spark.createDataFrame([(1, ""), (2, " "), (3, None), (4, "x")], "id int, v string")
+    assert rows(df.select("id", blank_to_null("v").alias("v")).filter("v IS NULL"), "id") == \
+        [(1,), (3,)]
+    assert rows(R.filter_present(df, "v"), "id") == [(2,), (4,)]
+    assert rows(R.filter_equals(df, v="x", id=4), "id") == [(4,)]
+    assert R.filter_equals(df, v=None).count() == 0
+    assert R.count_where(df, F.col("v") == "").first()[0] == 1
+    assert R.count_where(df.limit(0), F.lit(True)).first()[0] == 0
+    assert R.preview(df, 2).count() == 2
+
+
+def test_lookups_keep_rows_and_slots_become_columns(spark):
+    forms = spark.createDataFrame([(1, 10, 20), (2, None, 99)], "id int, a int, b int")
+    dim = spark.createDataFrame([(10, "ten"), (20, "twenty")], "id int, label string")
+    out = R.lookup_roles(forms, dim, "id", "label", {"first": "a", "second": "b"})
+    assert rows(out, "id", "first", "second") == [(1, "ten", "twenty"), (2, None, None)]
+    bridge = spark.createDataFrame([(1, 1, "fire"), (1, 2, "rock"), (2, 1, "ice")],
+                                   "pid int, slot int, t string")
+    wide = R.join_slots(forms, bridge, "id", "pid", "slot", "t", {1: "type1", 2: "type2"})
+    assert rows(wide, "id", "type1", "type2") == [(1, "fire", "rock"), (2, "ice", None)]
+
+
+def test_insert_select_conforms_to_a_schema(spark):
+    from dexforge.operators.writes import insert_select
+    df = spark.createDataFrame([("7", "x")], "a string, b string")
+    out = insert_select(df, [("a", "int"), ("name", "string"), ("b", "string")])
+    assert out.dtypes == [("a", "int"), ("name", "string"), ("b", "string")]
+    assert tuple(out.first()) == (7, None, "x")
