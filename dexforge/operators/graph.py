@@ -6,15 +6,16 @@ or loops forever (a cycle, or a path into one).
 
 Pointer doubling replaces every open node's pointer by its pointer's pointer
 in each round, so a chain of length L is resolved in about log2(L) rounds of
-one equi-join each, whatever the chain lengths. The first few links are
-followed one at a time in a single plan (real chains are short); the state
-is checkpointed before every doubling round, which keeps the lineage short. The loop stops when no node is open, or when
+one equi-join each, whatever the chain lengths. Each round's state is
+checkpointed, which cuts the lineage, and the check of a round reads the
+checkpointed copy. The loop stops when no node is open, or when
 the open nodes are closed under the parent relation, which proves that each
 of them lies on or leads into a cycle.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     checkpoint_root(nodes.sparkSession)
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     ids = edges.select(F.col("id").alias("pid"), F.lit(True).alias("pexists"))
-    base = edges.join(ids, F.col("parent") == F.col("pid"), "left").drop("pid")
+    base = edges.join(ids, F.col("parent") == F.col("pid"), "left").drop("pid") \
+                .persist(StorageLevel.MEMORY_AND_DISK)
     # Under the row bound the edge table is broadcast to every hop, so the hops
     # run without shuffles; over it they shuffle on the node id.
     small = base.count() <= broadcast_rows
@@ -83,6 +85,8 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     )
     for _ in range(linear_hops):
         state = _hop(state, edge_side)
+    state = state.checkpoint()
+    held = [base]
 
     for _ in range(max_rounds):
         open_rows = state.filter(F.col("status") == OPEN)
@@ -101,9 +105,6 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
             state = state.withColumn(
                 "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status")))
             break
-        # Long chains: cut the lineage, then double every open pointer.
-        state = state.checkpoint()
-        open_rows = state.filter(F.col("status") == OPEN)
         hop = state.select(F.col("id").alias("h_id"), F.col("anc").alias("h_anc"),
                            F.col("dist").alias("h_dist"), F.col("status").alias("h_status"),
                            F.col("missing_id").alias("h_missing"))
@@ -115,10 +116,12 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
             (F.col("dist") + F.col("h_dist")).alias("dist"),
             F.col("h_status").alias("status"),
             F.col("h_missing").alias("missing_id"))
-        state = state.filter(F.col("status") != OPEN).unionByName(jumped)
+        state = state.filter(F.col("status") != OPEN).unionByName(jumped).checkpoint()
     else:
         state = state.withColumn(
             "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status")))
+    for df in held:
+        df.unpersist()
 
     is_root = F.col("status") == ROOT
     return state.select(
