@@ -39,6 +39,12 @@ def blank_to_int(c, dtype: str = "int", what: str | None = None) -> Column:
             .otherwise(F.coalesce(parsed, failure.cast(dtype))))
 
 
+def int_text_cast(c, dtype: str = "int") -> Column:
+    """An integer passed through text and back (``blank_to_int`` of its text);
+    the value is unchanged, NULL stays NULL."""
+    return blank_to_int(_col(c).cast("string"), dtype)
+
+
 def try_blank_to_int(c, dtype: str = "int") -> Column:
     """Like ``blank_to_int`` but bad text gives NULL (use with ``is_bad_integer``)."""
     c = _col(c)

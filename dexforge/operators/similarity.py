@@ -34,10 +34,30 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def minhash_signature(word_set: Column, num_hashes: int) -> Column:
-    """MinHash signature: per seeded 64-bit hash, the minimum over the set."""
+    """MinHash signature: per seeded 64-bit hash, the minimum over the set.
+
+    Each word is hashed once; the seeded hashes are then computed from those
+    64-bit values, which is cheaper than hashing the text again per seed.
+    """
     seeds = F.sequence(F.lit(0), F.lit(num_hashes - 1))
+    hashed = F.transform(word_set, lambda w: F.xxhash64(w))
     return F.transform(seeds, lambda i: F.array_min(
-        F.transform(word_set, lambda w: F.xxhash64(i, w))))
+        F.transform(hashed, lambda h: F.xxhash64(i, h))))
+
+
+def minhash_signatures(docs: DataFrame, keys: Sequence[str], word_set: str, num_hashes: int
+                       ) -> DataFrame:
+    """(keys..., __sig) per document, computed as ``num_hashes`` MIN aggregates
+    over the document's exploded words (compiled to generated code, partial
+    on the map side). An empty set gets a signature of NULLs."""
+    words_df = docs.select(*keys, F.explode_outer(F.array_distinct(word_set)).alias("__w"))
+    words_df = words_df.withColumn("__h", F.xxhash64("__w"))
+    present = F.col("__w").isNotNull()
+    aggs = [F.min(F.when(present, F.xxhash64(F.lit(i), F.col("__h")))).alias(f"__m{i}")
+            for i in range(num_hashes)]
+    per_doc = words_df.groupBy(*keys).agg(*aggs)
+    return per_doc.select(*keys, F.array(*[F.col(f"__m{i}") for i in range(num_hashes)])
+                          .alias("__sig"))
 
 
 def minhash_candidates(docs: DataFrame, group: str, item: str, word_set: str,
@@ -45,8 +65,7 @@ def minhash_candidates(docs: DataFrame, group: str, item: str, word_set: str,
     """Candidate pairs (group, item_a, item_b), item_a < item_b, of sets that
     share at least one band. With 20 bands of 5 rows, a pair with Jaccard 0.8
     is found with probability above 0.999, one with 0.5 with about 0.47."""
-    sig = docs.select(group, item, word_set,
-                      minhash_signature(F.col(word_set), bands * rows).alias("__sig"))
+    sig = minhash_signatures(docs, [group, item], word_set, bands * rows)
     banded = sig.select(
         group, item,
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),

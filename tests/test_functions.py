@@ -27,6 +27,10 @@ def test_blank_to_int_rejects_bad_text(spark, bad):
         one(spark, C.blank_to_int, bad)
 
 
+def test_int_text_cast_is_identity(spark):
+    assert [one(spark, C.int_text_cast, v, "int") for v in (7, -3, None)] == [7, -3, None]
+
+
 def test_is_bad_integer(spark):
     assert one(spark, C.is_bad_integer, "12.0") is True
     assert one(spark, C.is_bad_integer, "") is False
