@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +55,16 @@ def terms(text: str | None) -> list[str]:
 def count_terms(labelled: DataFrame, wanted=None) -> DataFrame:
     """Documents per (term, part, toxic); `wanted` is a broadcast set of the only terms to count."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         only, counts = wanted and wanted.value, Counter()
 
-        def rows() -> pd.DataFrame:
-            keys = list(counts)
-            return pd.DataFrame({"term": [k[0] for k in keys], "part": [k[1] for k in keys], "toxic": [k[2] for k in keys], "n": list(counts.values())})
+        def rows() -> pa.RecordBatch:
+            columns = [[k[i] for k in counts] for i in range(3)] + [list(counts.values())]
+            kinds = (pa.string(), pa.int32(), pa.int32(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["term", "part", "toxic", "n"])
 
         for batch in batches:
-            for text, part, toxic in zip(batch.text, batch.part, batch.toxic, strict=True):
+            for text, part, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = terms(text)
                 counts.update((t, part, toxic) for t in (found if only is None else only.intersection(found)))
                 if len(counts) > 500_000:
@@ -70,7 +72,7 @@ def count_terms(labelled: DataFrame, wanted=None) -> DataFrame:
                     counts.clear()
         yield rows()
 
-    summed = labelled.select("text", "part", "toxic").mapInPandas(run, "term string, part int, toxic int, n long")
+    summed = labelled.select("text", "part", "toxic").mapInArrow(run, "term string, part int, toxic int, n long")
     return summed.groupBy("term", "part", "toxic").agg(F.sum("n").alias("n"))
 
 
