@@ -42,13 +42,43 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, np.ndarray] = {}
+        # Ids that close a word.
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _plain(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, words: list[str]) -> None:
+        """Learn words of letters only; many go to the tokenizer as one text, which is faster."""
+        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
+        for group, ids in zip(groups, self._plain([" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            parts = np.split(ids, ends[:-1]) if len(ends) == len(group) else self._plain(group)
+            self.known.update(zip(group, parts, strict=True))
 
     def ids(self, words: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(e.ids, np.uint32)
+        letters, marked, other = set(), [], []
+        for word in words:
+            if word in self.known:
+                continue
+            mark = word[-1:] if word[-1:] in (".", ",") else ""
+            core = word[: len(word) - len(mark)]
+            core = core.lower() if core.isascii() else core
+            if not core.isalpha():
+                other.append(word)
+                continue
+            if core not in self.known:
+                letters.add(core)
+            if core != word:
+                marked.append((word, core, mark))
+        self._letters(sorted(letters))
+        self.known.update(zip(other, self._plain(other), strict=True))
+        marks = dict(zip(("", ".", ","), self._plain(["", ".", ","]), strict=True))
+        for word, core, mark in marked:
+            self.known[word] = np.append(self.known[core], marks[mark]) if mark else self.known[core]
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +129,13 @@ def token_pieces(docs: DataFrame, key: str, text: str = "text", tokenizer: str |
                         part = own[start : start + length]
                         rows.append((i, piece, start, len(part), zlib.crc32(part.tobytes()), part))
                 at, *columns = zip(*rows, strict=True)
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), *(pa.array(c, k) for c, k in zip(columns[: 4 + ids], kinds[: 4 + ids], strict=True))], names=names)
 
     from pyspark.sql.types import StructType, _parse_datatype_string
 
-    rest = _parse_datatype_string("piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * ids)
+    rest = _parse_datatype_string("piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids)
     return source.mapInArrow(run, StructType([keys, *rest.fields]))
 
 
