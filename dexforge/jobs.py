@@ -32,7 +32,9 @@ def _overview(cat: Catalog, sprites: bool = False) -> DataFrame:
                                   "pokemon_stats", "pokemon_types", "types")}
     if sprites:
         tables["pokemon_sprites"] = cat["pokemon_sprites"]
-    return ov.overview(tables, with_sprites=sprites)
+    # Only the full overview is registered for SQL.
+    return ov.overview(tables, with_sprites=sprites,
+                       view_name="pokemon_overview" if sprites else None)
 
 
 # --- loaders -------------------------------------------------------------------
@@ -378,7 +380,9 @@ def publish_learnsets_by_version(spark, feed_dir):
     publish_batch(store, {"pokemon_moves": cat["pokemon_moves"]},
                   {"pokemon_moves": ["version_group_id"]})
     from dexforge.plans.loads import LEARNSET_COLUMNS
-    return store.read("pokemon_moves").select(*LEARNSET_COLUMNS)
+    # The type of a partition column is guessed from the folder names.
+    return store.read("pokemon_moves").select(*LEARNSET_COLUMNS) \
+                .withColumn("version_group_id", F.col("version_group_id").cast("bigint"))
 
 
 def csv_truncate_evolution(spark, feed_dir):
@@ -437,4 +441,5 @@ def learnset_by_game(spark, feed_dir, version_group_id: int | None = None):
     if version_group_id is None:
         version_group_id = table.agg(F.max("version_group_id")).first()[0]
     return table.filter(F.col("version_group_id") == F.lit(version_group_id)) \
-                .select(*LEARNSET_COLUMNS)
+                .select(*LEARNSET_COLUMNS) \
+                .withColumn("version_group_id", F.col("version_group_id").cast("bigint"))

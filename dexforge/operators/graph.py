@@ -47,8 +47,7 @@ def _hop(state: DataFrame, base: DataFrame) -> DataFrame:
 
 
 def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent",
-                   max_rounds: int = 64, linear_hops: int = 4,
-                   broadcast_rows: int = 1_000_000) -> DataFrame:
+                   linear_hops: int = 4) -> DataFrame:
     """Resolve every node's chain.
 
     ``nodes`` must be unique on ``id_col``. Returns one row per node:
@@ -66,10 +65,6 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
     ids = edges.select(F.col("id").alias("pid"), F.lit(True).alias("pexists"))
     base = edges.join(ids, F.col("parent") == F.col("pid"), "left").drop("pid") \
                 .persist(StorageLevel.MEMORY_AND_DISK)
-    # Under the row bound the edge table is broadcast to every hop, so the hops
-    # run without shuffles; over it they shuffle on the node id.
-    small = base.count() <= broadcast_rows
-    edge_side = F.broadcast(base) if small else base
     # anc: the node reached so far; dist: links followed to it.
     state = base.select(
         "id", "parent",
@@ -84,18 +79,16 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
          .alias("missing_id"),
     )
     for _ in range(linear_hops):
-        state = _hop(state, edge_side)
+        state = _hop(state, base)
     state = state.checkpoint()
     held = [base]
 
-    for _ in range(max_rounds):
+    while True:
         open_rows = state.filter(F.col("status") == OPEN)
         # One job per round: how many nodes are open, and how many of them have
         # a parent that is not open. When none leaks, the open nodes are closed
         # under the parent relation: every one of them is on or leads into a cycle.
         open_ids = open_rows.select(F.col("id").alias("oid"))
-        if small:
-            open_ids = F.broadcast(open_ids)
         probe = open_rows.join(open_ids, F.col("parent") == F.col("oid"), "left").agg(
             F.count(F.lit(1)).alias("open"), F.count_if(F.col("oid").isNull()).alias("leaks")
         ).first()
@@ -108,8 +101,6 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
         hop = state.select(F.col("id").alias("h_id"), F.col("anc").alias("h_anc"),
                            F.col("dist").alias("h_dist"), F.col("status").alias("h_status"),
                            F.col("missing_id").alias("h_missing"))
-        if small:
-            hop = F.broadcast(hop)
         jumped = open_rows.join(hop, F.col("anc") == F.col("h_id"), "inner").select(
             "id", "parent",
             F.col("h_anc").alias("anc"),
@@ -117,9 +108,6 @@ def resolve_chains(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
             F.col("h_status").alias("status"),
             F.col("h_missing").alias("missing_id"))
         state = state.filter(F.col("status") != OPEN).unionByName(jumped).checkpoint()
-    else:
-        state = state.withColumn(
-            "status", F.when(F.col("status") == OPEN, F.lit(CYCLE)).otherwise(F.col("status")))
     for df in held:
         df.unpersist()
 

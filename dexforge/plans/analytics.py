@@ -25,25 +25,20 @@ DAMAGING = ("physical", "special")
 def form_defensive_matchups(slots: DataFrame, cells: DataFrame) -> DataFrame:
     """Damage multiplier each form takes from each attacking type.
 
-    The attacking types come from the curated matchup cells, a fixed code
-    table (a few dozen ids, size-checked). Every typed slot is expanded over
-    them, the cell of (attacking type, slot type) is looked up (a missing
-    cell counts as 100%) and the factors of the form's slots are multiplied.
+    The distinct types of the slots are first paired with the attacking types
+    of the curated matchup cells, both from code tables, and their factors
+    looked up (a missing cell counts as 100%). Each slot then fetches the
+    factors of its type, and those of a form's slots are multiplied.
     """
-    attackers = [r[0] for r in cells.select("damage_type_id").distinct()
-                 .orderBy("damage_type_id").limit(100_001).collect()]
-    if len(attackers) > 100_000:
-        raise ValueError("too many attacking types for a matchup grid")
     typed = slots.filter(F.col("type_id").isNotNull()).select("pokemon_id", "type_id")
-    if not attackers:
-        return typed.select("pokemon_id", F.lit(None).cast("bigint").alias("attacking_type_id"),
-                            F.lit(None).cast("double").alias("multiplier")).limit(0)
-    grid = typed.withColumn("attacking_type_id",
-                            F.explode(F.array(*[F.lit(a).cast("bigint") for a in attackers])))
-    c = cells.select(F.col("damage_type_id").alias("__a"), F.col("target_type_id").alias("__t"),
-                     "damage_factor")
-    joined = grid.join(c, (F.col("attacking_type_id") == F.col("__a"))
-                       & (F.col("type_id") == F.col("__t")), "left")
+    one = F.lit(1).alias("__one")
+    attackers = cells.agg(F.collect_set("damage_type_id").alias("__attackers")).select("*", one)
+    pairs = typed.select("type_id").distinct().select("*", one).join(attackers, "__one") \
+                 .select("type_id", F.explode("__attackers").alias("attacking_type_id"))
+    c = cells.select(F.col("damage_type_id").alias("attacking_type_id"),
+                     F.col("target_type_id").alias("type_id"), "damage_factor")
+    factors = pairs.join(c, ["attacking_type_id", "type_id"], "left")
+    joined = typed.join(factors, "type_id")
     factor = F.coalesce(F.col("damage_factor"), F.lit(100)).cast("double") / 100.0
     return joined.groupBy("pokemon_id", "attacking_type_id") \
                  .agg(F.product(factor).alias("multiplier"))
@@ -388,7 +383,9 @@ def flavor_text_distinct(texts: DataFrame) -> DataFrame:
 def folded_words(texts: DataFrame, text_col: str = "flavor_text") -> DataFrame:
     """Texts with ``__words``: their words after full case folding, in order."""
     from dexforge.functions.text import casefold
-    return texts.withColumn("__words", words(casefold(F.col(text_col))))
+    # Split first: folding can turn a letter into a letter and a combining mark.
+    joined = casefold(F.array_join(words(F.col(text_col)), " "))
+    return texts.withColumn("__words", F.array_remove(F.split(joined, " "), ""))
 
 
 def flavor_word_counts(texts: DataFrame) -> DataFrame:

@@ -471,10 +471,12 @@ def clean_learnset_rows(feed: DataFrame, codes: CodeLists, forms: DataFrame,
     labelled = feed.join(methods, F.col("pokemon_move_method_id") == F.col("__learn_method_id"),
                          "inner").drop("__learn_method_id") \
                    .filter(F.col("learn_method").isNotNull())
-    known = labelled.join(forms.select(F.col("id").alias("__fid")),
-                          F.col("pokemon_id") == F.col("__fid"), "left_semi") \
-                    .join(moves.select(F.col("id").alias("__mid")),
-                          F.col("move_id") == F.col("__mid"), "left_semi")
+    # Forms last: the first-row window then works on the forms' partitioning. On the
+    # moves' partitioning one widely learnt move would fill a single task.
+    known = labelled.join(moves.select(F.col("id").alias("__mid")),
+                          F.col("move_id") == F.col("__mid"), "left_semi") \
+                    .join(forms.select(F.col("id").alias("__fid")),
+                          F.col("pokemon_id") == F.col("__fid"), "left_semi")
     cleaned = known.withColumn("level", F.coalesce(F.col("level"), F.lit(0)))
     dropped = feed.join(cleaned.select(*ORDER), list(ORDER), "left_anti")
     return cleaned.select(*LEARNSET_COLUMNS, *ORDER), dropped
@@ -527,9 +529,13 @@ def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) ->
         F.regexp_extract("path", pattern, 1).alias("__kind"),
         F.regexp_extract("path", pattern, 2).alias("__id_text"),
         "path", "modification_time", "content")
-    sprites = tagged.filter(F.col("__id_text") != "").withColumn(
-        "__form", F.col("__id_text").cast("bigint"))
-    ignored = tagged.filter(F.col("__id_text") == "")
+    # Only the path built from the id itself names its image: '007.png' is no form's.
+    form = F.col("__id_text").try_cast("bigint")
+    folder = F.when(F.col("__kind") == "", "").otherwise(F.concat("__kind", F.lit("/")))
+    own = F.coalesce(F.col("path") == F.concat(F.lit(root), folder, form.cast("string"),
+                                               F.lit(".png")), F.lit(False))
+    sprites = tagged.filter(own).withColumn("__form", form)
+    ignored = tagged.filter(~own)
     aggs = []
     for column, sub in SPRITE_KINDS.items():
         kind = sub.rstrip("/")

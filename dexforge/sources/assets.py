@@ -11,6 +11,7 @@ with the ``binaryFile`` source.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator, Mapping
@@ -28,7 +29,7 @@ def _fetch(url: str, timeout: float) -> tuple[bytes | None, str | None]:
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.read(), None
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         return None, f"{type(exc).__name__}: {exc}"
 
 
