@@ -38,10 +38,11 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and the rank of each; a suffix that ends early comes first."""
     n = len(data)
     keys = _eights(data)
-    order = np.argsort(keys, kind="stable")
+    # Last first, so that of suffixes tied by zero padding the shorter ones lead.
+    order = n - 1 - np.argsort(keys[::-1], kind="stable")
     keys = keys[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    # Zero padding ties the last suffixes with those that go on with zero bytes.
+    # The last suffixes are tied with none: they end where others go on with zero bytes.
     new |= order > n - 8
     new[1:] |= order[:-1] > n - 8
     slots = np.arange(n)
