@@ -106,24 +106,28 @@ def overview(spark, feed_dir):
     return _overview(cat, sprites=True)
 
 
-def top_by_total(spark, feed_dir):
-    return ov.top_by_total(_overview(_catalog(spark, feed_dir)), 10)
+def top_by_total(spark, feed_dir, k: int = 10, drop_null_totals: bool = False):
+    return ov.top_by_total(_overview(_catalog(spark, feed_dir)), k, drop_null_totals)
 
 
-def top_by_total_known(spark, feed_dir):
-    return ov.top_by_total(_overview(_catalog(spark, feed_dir)), 10, drop_null_totals=True)
-
-
-def entity_card(spark, feed_dir):
+def entity_card(spark, feed_dir, name: str | None = None):
+    """Card of the forms with this name; by default that of the lowest form id."""
     cat = _catalog(spark, feed_dir)
     view = _overview(cat)
-    first = cat["pokemon"].agg(F.min_by("identifier", "id")).first()[0]
-    return ov.entity_card(view, first)
+    if name is None:
+        name = cat["pokemon"].agg(F.min_by("identifier", "id")).first()[0]
+    return ov.entity_card(view, name)
 
 
-def learnset(spark, feed_dir):
+def learnset(spark, feed_dir, form_id: int | None = None, version_group_id: int | None = None):
+    """One form's moves in one version group; by default the first pair with any."""
     cat = _catalog(spark, feed_dir)
     ls = cat["pokemon_moves"]
+    if form_id is not None and version_group_id is not None:
+        return ov.learnset(ls, cat["moves"], form_id, version_group_id)
+    for column, value in (("pokemon_id", form_id), ("version_group_id", version_group_id)):
+        if value is not None:
+            ls = ls.filter(F.col(column) == value)
     first = ls.agg(F.min(F.struct("pokemon_id", "version_group_id")).alias("k")).first()["k"]
     if first is None:
         return ov.learnset(ls, cat["moves"], -1, -1)
@@ -277,8 +281,8 @@ def level_up_sequence(spark, feed_dir):
     return analytics.level_up_sequence(cat["pokemon_moves"], level_up)
 
 
-def hot_move_learners(spark, feed_dir):
-    return analytics.hot_move_learners(_catalog(spark, feed_dir)["pokemon_moves"], 1)
+def hot_move_learners(spark, feed_dir, move_id: int = 1):
+    return analytics.hot_move_learners(_catalog(spark, feed_dir)["pokemon_moves"], move_id)
 
 
 def approx_learners_per_move(spark, feed_dir):

@@ -98,8 +98,7 @@ def _distance(a: Sequence[str], b: Sequence[str]) -> Column:
 
 
 def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
-              grid_dims: int = 3, target_per_cell: float = 4.0, max_levels: int = 40
-              ) -> DataFrame:
+              grid_dims: int = 3, target_per_cell: float = 4.0) -> DataFrame:
     """Exact k nearest neighbours (Euclidean, ties by neighbour id).
 
     Returns (id, rank, neighbour_id, distance) with rank 1..k; a point has
@@ -159,7 +158,7 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
     while True:
         w = width * (2 ** level)
-        last = w >= max_span or level >= max_levels
+        last = w >= max_span
         q = cells(remaining, w, "__c")
         for j in range(len(g)):
             q = q.withColumn("__o", F.explode(offsets)) \

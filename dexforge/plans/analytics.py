@@ -60,11 +60,15 @@ def damaging_coverage(learnsets: DataFrame, moves: DataFrame, cells: DataFrame)
     se = cells.filter(F.col("damage_factor") == 200) \
               .select(F.col("damage_type_id").alias("__st"), F.col("target_type_id").alias("__tt"))
     keys = learnsets.select("pokemon_id", "version_group_id", "move_id").distinct()
-    rows = keys.join(dmg, F.col("move_id") == F.col("__mid"), "left") \
-               .join(se, F.col("__mtype") == F.col("__st"), "left")
+    # Moves are counted and reduced to their few types before targets are looked up.
+    per = keys.join(dmg, F.col("move_id") == F.col("__mid"), "left") \
+              .groupBy("pokemon_id", "version_group_id").agg(
+                  F.count("__mid").alias("damaging_moves"), F.collect_set("__mtype").alias("__types"))
+    rows = per.withColumn("__mtype", F.explode_outer("__types")) \
+              .join(se, F.col("__mtype") == F.col("__st"), "left")
     return rows.groupBy("pokemon_id", "version_group_id").agg(
-        F.count_distinct(F.col("__mid")).cast("bigint").alias("damaging_moves"),
-        F.count_distinct(F.col("__tt")).cast("bigint").alias("super_effective_types"))
+        F.max("damaging_moves").cast("bigint").alias("damaging_moves"),
+        F.size(F.collect_set("__tt")).cast("bigint").alias("super_effective_types"))
 
 
 def move_power_by_type(moves: DataFrame) -> DataFrame:
@@ -311,22 +315,19 @@ def learn_method_mix(learnsets: DataFrame) -> DataFrame:
 def learnset_changes_between_versions(learnsets: DataFrame) -> DataFrame:
     """Moves gained and lost by each form between consecutive version groups
     in which it has rows."""
-    moves = learnsets.select("pokemon_id", "version_group_id", "move_id").distinct()
-    groups = moves.select("pokemon_id", "version_group_id").distinct()
-    # (form, g+1) pairs where the form has rows in g and in g+1.
-    pairs = groups.join(groups.select("pokemon_id",
-                                      (F.col("version_group_id") - 1).alias("version_group_id")),
-                        ["pokemon_id", "version_group_id"], "inner") \
-                  .select("pokemon_id", (F.col("version_group_id") + 1).alias("version_group_id"))
-    cur = moves.withColumn("__in_new", F.lit(True))
-    prev = moves.select("pokemon_id", (F.col("version_group_id") + 1).alias("version_group_id"),
-                        "move_id", F.lit(True).alias("__in_old"))
-    both = cur.join(prev, ["pokemon_id", "version_group_id", "move_id"], "full_outer")
-    changed = both.filter(F.col("__in_new").isNull() | F.col("__in_old").isNull()) \
-                  .join(pairs, ["pokemon_id", "version_group_id"], "left_semi")
-    return changed.select("pokemon_id", "version_group_id", "move_id",
-                          F.when(F.col("__in_new"), F.lit("gained")).otherwise(F.lit("lost"))
-                          .alias("change"))
+    sets = learnsets.groupBy("pokemon_id", "version_group_id") \
+                    .agg(F.collect_set("move_id").alias("__new"))
+    w = Window.partitionBy("pokemon_id").orderBy("version_group_id")
+    pairs = sets.withColumns({"__old": F.lag("__new").over(w),
+                              "__before": F.lag("version_group_id").over(w)}) \
+                .filter(F.col("__before") == F.col("version_group_id") - 1)
+
+    def changes(a: str, b: str, label: str):
+        return F.transform(F.array_except(a, b),
+                           lambda m: F.struct(m.alias("move_id"), F.lit(label).alias("change")))
+
+    both = F.concat(changes("__new", "__old", "gained"), changes("__old", "__new", "lost"))
+    return pairs.select("pokemon_id", "version_group_id", F.inline(both))
 
 
 def level_up_sequence(learnsets: DataFrame, method_label_df: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ returns a ``Loaded``. Rules shared by all loaders:
 * text numbers parse strictly: '' is NULL and any other non-integer text
   stops the job.
 
-Code lists are a fixed, small feed; they are broadcast after a row-count
-check. Every other join is left to AQE, which broadcasts or splits skewed
-partitions from runtime sizes.
+Joins carry no hints: adaptive execution broadcasts small sides, such as the
+code lists, and splits skewed partitions from runtime sizes.
 """
 
 from __future__ import annotations
@@ -35,9 +34,6 @@ from dexforge.sources.feeds import ORDER, SRC_FILE, SRC_ROW
 ENGLISH = 9
 SPRITE_ROOT = "file:///mirror/sprites/pokemon/"
 
-# Code-list sizes stay fixed as the data grows; this bound guards their broadcast.
-CODE_LIST_MAX_ROWS = 1_000_000
-
 
 def _order():
     return [F.col(SRC_FILE), F.col(SRC_ROW)]
@@ -65,7 +61,7 @@ def _union(parts) -> DataFrame:
 
 
 def code_list(code_lists: DataFrame, name: str, label: str = "identifier") -> DataFrame:
-    """First (id, label) row per id of one code list, broadcast after a size check."""
+    """First (id, label) row per id of one code list."""
     rows = code_lists.filter(F.col("list") == name)
     ranked = rank_within_key(rows, ["id"], _order())
     out = ranked.filter("__rn = 1").select("id", F.col("identifier").alias(label),
@@ -74,23 +70,16 @@ def code_list(code_lists: DataFrame, name: str, label: str = "identifier") -> Da
 
 
 class CodeLists:
-    """First-row-per-id views of the code lists, each broadcastable."""
+    """First-row-per-id views of the code lists."""
 
     def __init__(self, code_lists: DataFrame):
         self.raw = code_lists
-        self._small = None
         self._cache = {}
 
-    def _is_small(self) -> bool:
-        if self._small is None:
-            self._small = self.raw.count() <= CODE_LIST_MAX_ROWS
-        return self._small
-
     def get(self, name: str, label: str = "identifier") -> DataFrame:
         key = (name, label)
         if key not in self._cache:
-            df = code_list(self.raw, name, label)
-            self._cache[key] = F.broadcast(df) if self._is_small() else df
+            self._cache[key] = code_list(self.raw, name, label)
         return self._cache[key]
 
     def labels(self, name: str, alias: str) -> DataFrame:

@@ -50,3 +50,22 @@ def test_bad_integers_fail_a_read_that_does_not_select_them(spark, scratch):
         f.write("id,name\nx,a\n")
     with pytest.raises(Exception, match="not an integer"):
         read_csv_strict(spark, scratch, "id long, name string").select("name").collect()
+
+
+def test_changes_compare_consecutive_version_groups_only(spark):
+    rows = [(1, 1, 10), (1, 1, 11), (1, 2, 11), (1, 2, 12), (1, 2, 12), (1, 4, 10), (2, 2, 10)]
+    learnsets = spark.createDataFrame(rows, "pokemon_id long, version_group_id long, move_id long")
+    found = analytics.learnset_changes_between_versions(learnsets).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 10, "lost"), (1, 2, 12, "gained")]
+
+
+def test_coverage_counts_moves_and_distinct_targets(spark):
+    learnsets = spark.createDataFrame([(1, 1, 10), (1, 1, 10), (1, 1, 11), (1, 1, 12), (2, 1, 13)],
+                                      "pokemon_id long, version_group_id long, move_id long")
+    moves = spark.createDataFrame(
+        [(10, "physical", 40, 1), (11, "special", 50, 2), (12, "special", 60, 2), (13, "status", None, 1)],
+        "id long, damage_class string, power int, type_id long")
+    cells = spark.createDataFrame([(1, 5, 200), (2, 5, 200), (2, 6, 200), (2, 7, 100)],
+                                  "damage_type_id long, target_type_id long, damage_factor int")
+    found = analytics.damaging_coverage(learnsets, moves, cells).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 2), (2, 1, 0, 0)]
