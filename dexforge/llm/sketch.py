@@ -1,4 +1,4 @@
-"""A count-min sketch of 64-bit values over a whole table, kept as the cells that were hit twice.
+"""A count-min sketch of 64-bit values over a whole table, kept as the cells that were hit often enough.
 
 Each task sketches its own rows; the partition sketches are summed slice by slice, each slice in one
 task that reads them as a stream. What reaches the driver is one bit per cell, a fixed size. A value
@@ -24,21 +24,36 @@ def cells(values: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 
 class Repeated:
-    """Tells which values are estimated to occur at least twice."""
+    """Tells which values are estimated to occur at least so many times, twice by default."""
 
-    def __init__(self, shared, bits: int):
-        self.shared, self.bits = shared, bits
+    def __init__(self, shared, bits: int, depth: int):
+        self.shared, self.bits, self.depth = shared, bits, depth
+
+    def _flag(self, flags: np.ndarray, values: np.ndarray, row: int) -> np.ndarray:
+        at = cells(values, row, self.bits)
+        return (flags[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         found = np.ones(len(values), bool)
-        for row, flags in enumerate(self.shared.value):
-            at = cells(values, row, self.bits)
-            found &= (flags[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        for row, flags in enumerate(self.shared.value[: self.depth]):
+            found &= self._flag(flags, values, row)
         return found
 
+    def often(self, values: np.ndarray) -> np.ndarray:
+        """Which values are estimated to reach the higher count that the sketch was made with."""
+        return self._flag(self.shared.value[self.depth], values, 0)
+
+    def release(self) -> None:
+        """Free the sketch everywhere, once all tables that use it are written."""
+        self.shared.destroy()
+
+
+def repeated(rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bits: int = 27, depth: int = 2, times: int = 2, often: int = 0) -> Repeated:
+    """Sketch the values that `values` finds in every batch of the rows.
 
-def repeated(rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bits: int = 27, depth: int = 2) -> Repeated:
-    """Sketch the values that `values` finds in every batch of the rows."""
+    The result tells which of them occur at least `times` times and, if `often` is set, which at least
+    `often` times; both counts are at most 255.
+    """
     width = 1 << (bits - SLICES.bit_length() + 1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,14 +82,17 @@ def repeated(rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bi
             for number, own in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 at = np.frombuffer(own.as_buffer(), np.uint32)
                 total = np.bincount(at, minlength=width) + sums.get(number, 0)
-                sums[number] = np.minimum(total, 2).astype(np.uint8)
-        if sums:
-            flags = [np.packbits(x >= 2, bitorder="little").tobytes() for x in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(flags, pa.binary())], names=["slice", "flags"])
+                sums[number] = np.minimum(total, max(times, often)).astype(np.uint8)
+        marks = [(number, x >= times) for number, x in sums.items()]
+        if often:
+            marks += [(number + depth * SLICES, x >= often) for number, x in sums.items() if number < SLICES]
+        if marks:
+            numbers, flags = zip(*((number, np.packbits(x, bitorder="little").tobytes()) for number, x in marks), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(flags, pa.binary())], names=["slice", "flags"])
 
     merged = rows.mapInArrow(sketch, "slice int, cells binary").repartition("slice").mapInArrow(merge, "slice int, flags binary")
-    flags = np.zeros((depth, (1 << bits) // 8), np.uint8)
+    flags = np.zeros((depth + (often > 0), (1 << bits) // 8), np.uint8)
     for r in merged.toLocalIterator():
         row, at = divmod(r.slice, SLICES)
         flags[row, at * width // 8 : (at + 1) * width // 8] = np.frombuffer(r.flags, np.uint8)
-    return Repeated(rows.sparkSession.sparkContext.broadcast(flags), bits)
+    return Repeated(rows.sparkSession.sparkContext.broadcast(flags), bits, depth)
