@@ -19,9 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dexforge.llm.repeats import slices
+
 LENGTH = 2048
 # Distinct words whose ids a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
+# What may follow a word of letters without changing its ids.
+MARKS = ["", ".", ","]
+# Bytes of text tokenised together.
+SLICE = 8_000_000
 # Pieces packed together in memory; a larger partition is packed in several rounds.
 ROUND = 500_000
 
@@ -30,71 +36,96 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def gather(tokens: np.ndarray, begins: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of numbered words in a row, and how many each has."""
+    each = sizes[numbers]
+    shift = begins[numbers] - each.cumsum() + each
+    return tokens[np.arange(each.sum()) + np.repeat(shift, each)], each
+
+
 class WordTokenizer:
     """Token ids of whole texts from the ids of their words.
 
-    Only for tokenizers that split at white space and drop it, so that the ids of a text are those of
-    its words in a row. Each distinct word is tokenised once.
+    Only for tokenizers that ignore case and split at white space and drop it, so that the ids of a text are those of
+    its words in a row. Each distinct word is tokenised once, and its ids are kept in one long array.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
         # Ids that close a word.
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        # A word's number, and by number where its ids begin in `tokens` and how many they are.
+        self.known: dict[str, int] = {}
+        self.begins = self.sizes = np.zeros(0, np.int64)
+        self.tokens = np.zeros(0, np.uint32)
+        self._plain(MARKS)
 
-    def _plain(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self, words: list[str], tokens: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        self.begins = np.append(self.begins, len(self.tokens) + sizes.cumsum() - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.tokens = np.append(self.tokens, tokens)
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plain(self, words: list[str]) -> None:
+        ids = self._encoded(words)
+        self._learn(words, np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids], np.int64))
 
     def _letters(self, words: list[str]) -> None:
         """Learn words of letters only; many go to the tokenizer as one text, which is faster."""
         groups = [words[i : i + 200] for i in range(0, len(words), 200)]
-        for group, ids in zip(groups, self._plain([" ".join(g) for g in groups]), strict=True):
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            parts = np.split(ids, ends[:-1]) if len(ends) == len(group) else self._plain(group)
-            self.known.update(zip(group, parts, strict=True))
-
-    def ids(self, words: list[str]) -> list[np.ndarray]:
+        good, tokens, other = [], [], []
+        for group, ids in zip(groups, self._encoded([" ".join(g) for g in groups]), strict=True):
+            own = np.array(ids, np.uint32)
+            if np.count_nonzero(self.closes[own]) == len(group):
+                good += group
+                tokens.append(own)
+            else:
+                other += group
+        if good:
+            flat = np.concatenate(tokens)
+            self._learn(good, flat, np.diff(np.flatnonzero(self.closes[flat]), prepend=-1))
+        self._plain(other)
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word; words not met before are learned."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        letters, marked, other = set(), [], []
-        for word in words:
-            if word in self.known:
-                continue
-            mark = word[-1:] if word[-1:] in (".", ",") else ""
-            core = word[: len(word) - len(mark)]
-            core = core.lower() if core.isascii() else core
-            if not core.isalpha():
-                other.append(word)
-                continue
-            if core not in self.known:
-                letters.add(core)
-            if core != word:
-                marked.append((word, core, mark))
-        self._letters(sorted(letters))
-        self.known.update(zip(other, self._plain(other), strict=True))
-        marks = dict(zip(("", ".", ","), self._plain(["", ".", ","]), strict=True))
-        for word, core, mark in marked:
-            self.known[word] = np.append(self.known[core], marks[mark]) if mark else self.known[core]
-        return [self.known[w] for w in words]
+            self._forget()
+        new = [w for w in words if w not in self.known]
+        self._letters([w for w in new if w.isalpha()])
+        self._plain([w for w in new if not w.isalpha()])
+        return np.array([self.known[w] for w in words], np.int64)
+
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words in a row, and how many each has.
+
+        Letters with a comma or full stop have the ids of the letters, then that of the mark.
+        """
+        comma, stop, short = pc.ends_with(words, ","), pc.ends_with(words, "."), pc.utf8_slice_codeunits(words, 0, -1)
+        marked = pc.and_(pc.or_(comma, stop), pc.utf8_is_alpha(short))
+        core = pc.if_else(marked, short, words)
+        core = pc.if_else(pc.utf8_is_alpha(core), pc.ascii_lower(core), core).dictionary_encode()
+        numbers = self._numbers(core.dictionary.to_numpy(zero_copy_only=False).tolist())[core.indices.to_numpy()]
+        marks = np.array([self.known[m] for m in MARKS])[np.where(marked, np.where(comma, 2, 1), 0)]
+        tokens, sizes = gather(self.tokens, self.begins, self.sizes, np.column_stack([numbers, marks]).ravel())
+        return tokens, sizes.reshape(-1, 2).sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the len+1 offsets of the texts; NULL is empty."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        ids = self.ids(words.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in ids] or [0], np.int64)
-        begins = np.cumsum(sizes) - sizes
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        at = words.indices.to_numpy(zero_copy_only=False)
-        each = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        take = np.arange(ends[-1]) + np.repeat(begins[at] - ends[:-1], each)
+        tokens, sizes = self._distinct(words.dictionary)
+        flat, sizes = gather(tokens, sizes.cumsum() - sizes, sizes, words.indices.to_numpy(zero_copy_only=False))
         lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-        return flat[take], ends[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
+        return flat, np.append(0, sizes.cumsum())[np.append(0, lengths.cumsum()).astype(np.int64)]
 
 
 @lru_cache(2)
@@ -119,8 +150,7 @@ def token_pieces(docs: DataFrame, key: str, text: str = "text", tokenizer: str |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(path)
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for batch in slices(whole, 1, SLICE):
                 flat, offsets = encoder.encode(batch.column(1))
                 rows: list[tuple] = []
                 for i in range(batch.num_rows):
