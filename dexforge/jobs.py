@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexforge.plans import analytics, overview as ov, quality
+from dexforge.plans import analytics, guides, overview as ov, quality
 from dexforge.plans.catalog import Catalog, build_catalog as _build, rebuild_catalog as _rebuild
 from dexforge.session import configure, new_work_dir
 from dexforge.sources.feeds import Feeds
@@ -87,6 +87,26 @@ def load_sprites(spark, feed_dir):
     return _catalog(spark, feed_dir)["pokemon_sprites"]
 
 
+def load_abilities(spark, feed_dir):
+    return _catalog(spark, feed_dir)["abilities"]
+
+
+def load_form_abilities(spark, feed_dir):
+    return _catalog(spark, feed_dir)["pokemon_abilities"]
+
+
+def load_egg_groups(spark, feed_dir):
+    return _catalog(spark, feed_dir)["egg_groups"]
+
+
+def load_species_egg_groups(spark, feed_dir):
+    return _catalog(spark, feed_dir)["pokemon_egg_groups"]
+
+
+def load_ability_prose(spark, feed_dir):
+    return _catalog(spark, feed_dir)["ability_prose"]
+
+
 # --- batch build -----------------------------------------------------------------
 
 def build_catalog(spark, feed_dir):
@@ -421,6 +441,49 @@ def fetch_feeds(spark, feed_dir):
         .select("kind", "key", "url", F.length("content").cast("bigint").alias("length"))
 
 
+# --- guides ------------------------------------------------------------------------
+
+def ability_summary(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return guides.ability_summary(cat["abilities"], cat["ability_prose"],
+                                  cat["pokemon_abilities"], cat["pokemon"])
+
+
+def best_counters(spark, feed_dir, k: int = 5):
+    cat = _catalog(spark, feed_dir)
+    return guides.best_counters(_overview(cat), cat["pokemon_types"], cat["type_efficacy"], k)
+
+
+def best_movesets(spark, feed_dir, k: int = 4):
+    cat = _catalog(spark, feed_dir)
+    return guides.best_movesets(cat["pokemon_moves"], cat["moves"], cat["pokemon_types"], k)
+
+
+def dex_text_search(spark, feed_dir, query: str = "Warm stones, bright moon", k: int = 20):
+    return guides.dex_text_search(_catalog(spark, feed_dir)["pokemon_flavor_text"], query, k)
+
+
+def egg_move_parents(spark, feed_dir):
+    cat = _catalog(spark, feed_dir)
+    return guides.egg_move_parents(cat["pokemon_moves"], cat["pokemon"], cat["pokemon_egg_groups"],
+                                   cat.codes.get("move_method").filter(F.col("id") == 2))
+
+
+def evolution_chain_members(spark, feed_dir):
+    return guides.evolution_chain_members(_catalog(spark, feed_dir)["pokemon_species"])
+
+
+def species_documents(spark, feed_dir):
+    """Write one JSON document per species and read the documents back."""
+    cat = _catalog(spark, feed_dir)
+    docs = guides.species_documents(
+        cat["pokemon_species"], cat.feeds["local_names"], cat["pokemon"], _overview(cat),
+        cat["pokemon_egg_groups"], cat["egg_groups"], cat["pokemon_flavor_text"])
+    path = f"{new_work_dir(spark, 'species-documents')}/documents"
+    docs.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(docs.schema).json(path)
+
+
 # --- further catalogue queries -------------------------------------------------------
 
 def type_attack_reach(spark, feed_dir):

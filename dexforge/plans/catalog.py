@@ -126,6 +126,19 @@ class Catalog:
                                         t("moves"), c)
         if name == "pokemon_sprites":
             return loads.load_sprites(f["sprite_files"], t("pokemon"), self.sprite_root)
+        if name == "abilities":
+            return loads.load_abilities(f["trait_lists"].filter("list = 'ability'"),
+                                        t("generations"))
+        if name == "pokemon_abilities":
+            return loads.load_form_abilities(f["pokemon_abilities"], t("pokemon"), t("abilities"),
+                                             self.strict)
+        if name == "egg_groups":
+            return loads.load_egg_groups(f["trait_lists"].filter("list = 'egg_group'"))
+        if name == "pokemon_egg_groups":
+            return loads.load_species_egg_groups(f["pokemon_egg_groups"], t("pokemon_species"),
+                                                 t("egg_groups"), self.strict)
+        if name == "ability_prose":
+            return loads.load_ability_prose(f["ability_prose"], t("abilities"))
         raise KeyError(name)
 
     def rejects(self, names=BUILD_ORDER) -> DataFrame:

@@ -547,16 +547,6 @@ def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) ->
 
 # --- abilities and egg groups ----------------------------------------------------
 
-ABILITY_FEED_SCHEMAS = {
-    "abilities": "id bigint, identifier string, generation_id bigint, is_main_series int",
-    "pokemon_abilities": "pokemon_id bigint, ability_id bigint, is_hidden int, slot int",
-    "egg_groups": "id bigint, identifier string",
-    "pokemon_egg_groups": "species_id bigint, egg_group_id bigint",
-    "ability_prose": "ability_id bigint, local_language_id bigint, short_effect string, "
-                     "effect string",
-}
-
-
 def load_abilities(abilities: DataFrame, generations: DataFrame) -> Loaded:
     """Curated abilities: first row per id, boolean main-series flag; a NULL
     label or an unknown generation is set aside."""
@@ -574,22 +564,38 @@ def load_abilities(abilities: DataFrame, generations: DataFrame) -> Loaded:
     return Loaded("abilities", table, rejects)
 
 
-def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame) -> Loaded:
+def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame,
+                        strict: bool = True) -> Loaded:
     """Curated form abilities: one ability per (form, slot), first row wins.
 
-    A form or ability that is not curated stops the load (``LoadError``)."""
+    A form or ability that is not curated stops a strict load (``LoadError``);
+    otherwise its row is set aside."""
     winners, losers = first_wins(rows.filter(F.col("pokemon_id").isNotNull()
                                              & F.col("slot").isNotNull()),
                                  ["pokemon_id", "slot"], "pokemon_abilities")
-    _, bad_form = split_foreign_key(winners, "pokemon_id", forms, "id")
-    _, bad_ability = split_foreign_key(winners, "ability_id", abilities, "id")
-    for bad, what in ((bad_form, "form"), (bad_ability, "ability")):
-        first = bad.limit(1).collect()
-        if first:
-            raise LoadError(f"pokemon_abilities names an unknown {what}: {first[0].asDict()}")
-    table = winners.select("pokemon_id", "slot", "ability_id",
-                           int_to_bool("is_hidden").alias("is_hidden"))
-    return Loaded("pokemon_abilities", table, losers.build)
+    known, bad_form = split_foreign_key(winners, "pokemon_id", forms, "id")
+    known, bad_ability = split_foreign_key(known, "ability_id", abilities, "id")
+    # No ability at all is as unknown as one that is not in the list.
+    no_ability = known.filter(F.col("ability_id").isNull())
+    known = known.filter(F.col("ability_id").isNotNull())
+    if strict:
+        _stop_if_any(bad_form, "pokemon_abilities names an unknown form")
+        _stop_if_any(bad_ability.unionByName(no_ability), "pokemon_abilities names an unknown ability")
+    table = known.select("pokemon_id", "slot", "ability_id",
+                         int_to_bool("is_hidden").alias("is_hidden"))
+    rejects = lambda: _union([
+        losers,
+        rejects_of(bad_form, "pokemon_abilities", "foreign_key:pokemon_id", SET_ASIDE),
+        rejects_of(bad_ability, "pokemon_abilities", "foreign_key:ability_id", SET_ASIDE),
+        rejects_of(no_ability, "pokemon_abilities", "not_null:ability_id", SET_ASIDE),
+    ])
+    return Loaded("pokemon_abilities", table, rejects)
+
+
+def _stop_if_any(bad: DataFrame, message: str) -> None:
+    first = bad.limit(1).collect()
+    if first:
+        raise LoadError(f"{message}: {first[0].asDict()}")
 
 
 def load_egg_groups(groups: DataFrame) -> Loaded:
@@ -602,20 +608,25 @@ def load_egg_groups(groups: DataFrame) -> Loaded:
     return Loaded("egg_groups", table, rejects)
 
 
-def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFrame) -> Loaded:
-    """Curated species egg groups: unknown species are dropped, an unknown egg
-    group stops the load; one row per (species, egg group)."""
+def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFrame,
+                            strict: bool = True) -> Loaded:
+    """Curated species egg groups: one row per (species, egg group).
+
+    Unknown species are dropped. An unknown egg group stops a strict load
+    (``LoadError``); otherwise its row is set aside."""
     sp = species.select(F.col("id").alias("__sid"))
-    known = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_semi")
+    known = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_semi") \
+                .filter(F.col("egg_group_id").isNotNull())
     unknown = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_anti")
-    _, bad_group = split_foreign_key(known, "egg_group_id", groups, "id")
-    first = bad_group.limit(1).collect()
-    if first:
-        raise LoadError(f"pokemon_egg_groups names an unknown egg group: {first[0].asDict()}")
-    winners, losers = first_wins(known, ["species_id", "egg_group_id"], "pokemon_egg_groups")
+    good, bad_group = split_foreign_key(known, "egg_group_id", groups, "id")
+    if strict:
+        _stop_if_any(bad_group, "pokemon_egg_groups names an unknown egg group")
+    winners, losers = first_wins(good, ["species_id", "egg_group_id"], "pokemon_egg_groups")
     table = winners.select("species_id", "egg_group_id")
     rejects = lambda: _union([
-        rejects_of(unknown, "pokemon_egg_groups", "foreign_key:species_id", DROPPED), losers])
+        rejects_of(unknown, "pokemon_egg_groups", "foreign_key:species_id", DROPPED),
+        rejects_of(bad_group, "pokemon_egg_groups", "foreign_key:egg_group_id", SET_ASIDE),
+        losers])
     return Loaded("pokemon_egg_groups", table, rejects)
 
 

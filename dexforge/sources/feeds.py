@@ -46,6 +46,12 @@ FEED_SCHEMAS: dict[str, str] = {
     "flavor_texts": "species_id bigint, version_id bigint, language_id bigint, flavor_text string",
     "evolution_records": "line bigint, fields array<string>",
     "sprite_files": "path string, modification_time timestamp, length bigint, content binary",
+    "trait_lists": (
+        "list string, id bigint, identifier string, generation_id bigint, is_main_series int"),
+    "ability_prose": (
+        "ability_id bigint, local_language_id bigint, short_effect string, effect string"),
+    "pokemon_egg_groups": "species_id bigint, egg_group_id bigint",
+    "pokemon_abilities": "pokemon_id bigint, ability_id bigint, is_hidden int, slot int",
 }
 
 FEED_NAMES = tuple(FEED_SCHEMAS)

@@ -158,19 +158,20 @@ def test_sprites_latest_file_counts_and_empty_is_null(spark):
 def test_form_abilities_stop_on_unknown_ability(spark):
     forms = spark.createDataFrame([(1,)], "id bigint")
     abilities = spark.createDataFrame([(1,)], "id bigint")
-    rows = feed(spark, "pokemon_abilities", [(1, 1, 0, 1), (1, 2, 1, 2)],
-                loads.ABILITY_FEED_SCHEMAS["pokemon_abilities"])
+    rows = feed(spark, "pokemon_abilities", [(1, 1, 0, 1), (1, 2, 1, 2)])
     with pytest.raises(LoadError):
         loads.load_form_abilities(rows, forms, abilities)
+    lenient = loads.load_form_abilities(rows, forms, abilities, strict=False)
+    assert [tuple(r) for r in lenient.table.collect()] == [(1, 1, 1, False)]
+    assert [r.rule for r in lenient.rejects.collect()] == ["foreign_key:ability_id"]
 
 
 def test_species_egg_groups_drop_unknown_species_and_stop_on_unknown_group(spark):
     species = spark.createDataFrame([(1,)], "id bigint")
     groups = spark.createDataFrame([(1,)], "id bigint")
-    schema = loads.ABILITY_FEED_SCHEMAS["pokemon_egg_groups"]
-    ok = feed(spark, "pokemon_egg_groups", [(1, 1), (1, 1), (2, 1), (2, 5)], schema)
+    ok = feed(spark, "pokemon_egg_groups", [(1, 1), (1, 1), (2, 1), (2, 5)])
     assert [tuple(r) for r in loads.load_species_egg_groups(ok, species, groups)
             .table.collect()] == [(1, 1)]
-    bad = feed(spark, "pokemon_egg_groups", [(1, 5)], schema)
+    bad = feed(spark, "pokemon_egg_groups", [(1, 5)])
     with pytest.raises(LoadError):
         loads.load_species_egg_groups(bad, species, groups)
