@@ -46,6 +46,7 @@ class Repeated:
     def release(self) -> None:
         """Free the sketch everywhere, once all tables that use it are written."""
         self.shared.destroy()
+        self.shared = None  # functions that refer to this object would keep the driver's copy
 
 
 def repeated(rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bits: int = 27, depth: int = 2, times: int = 2, often: int = 0) -> Repeated:
