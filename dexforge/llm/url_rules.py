@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Between the tokens of a URL's host and path, and of the rules alike.
+BREAKS = r"[./:-]"
 # Unwanted pages by pattern, for URLs that no listed rule fits: (regular expression, tokens it needs).
 PATTERNS = (
     (r"^(?:[^/]*\.)?doubleclick\.net(?:/|$)", ("doubleclick", "net")),
     (r"^ads\.|/ads/", ("ads",)),
-    (r"^(?:[^/]*\.)?(?:tracker|tracking)\.", ("tracker",)),
+    (r"^(?:[^/]*\.)?tracker\.", ("tracker",)),
+    (r"^(?:[^/]*\.)?tracking\.", ("tracking",)),
     (r"/wp-login\.php$", ("wp-login", "php")),
     (r"/cgi-bin/", ("cgi-bin",)),
     (r"^(?:[^/]*\.)?casino\.|/casino/", ("casino",)),
@@ -39,16 +42,21 @@ def listed_rules(rules: list[tuple[str, str]]) -> list[tuple]:
     """Rules like ('block', 'example.com/en/'): a host with its subdomains, and the beginning of a path."""
     rows = []
     for action, rule in rules:
-        site, slash, rest = rule.partition("/")
-        # The last part of a path may go on in the URL, so only closed parts are sure tokens.
-        tokens = [t for t in site.split(".") + (slash + rest).split("/")[:-1] if t]
-        rows.append((rule, action, r"^(?:[^/]*\.)?" + re.escape(site + slash + rest), tokens, 1, len(rule)))
+        # The last part of a path may go on in the URL, so only closed parts are sure tokens. A host alone is closed.
+        end = "" if "/" in rule else "(?:[:/]|$)"
+        tokens = re.split(BREAKS, rule + "/" if end else rule)[:-1]
+        rows.append((rule, action, r"^(?:[^/]*\.)?" + re.escape(rule) + end, [t for t in tokens if t], 1, len(rule)))
     return rows
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str]], patterns=PATTERNS) -> DataFrame:
-    """The rules as a table: rule (NULL for patterns), action, pattern, tokens, tier, weight."""
-    rows = listed_rules(rules) + [(None, "block", pattern, list(tokens), 0, 0) for pattern, tokens in patterns]
+    """The rules as a table: rule (NULL for patterns), action, pattern, tokens, tier, weight.
+
+    Every URL that fits a pattern must hold all of its tokens; alternatives are patterns of their own.
+    """
+    rows = listed_rules(rules)
+    for pattern, tokens in patterns:
+        rows.append((None, "block", pattern, [t for token in tokens for t in re.split(BREAKS, token) if t], 0, 0))
     return spark.createDataFrame(rows, "rule string, action string, pattern string, tokens array<string>, tier int, weight int")
 
 
@@ -61,7 +69,7 @@ def judge(urls: DataFrame, rules: DataFrame, key: str, url: str = "url", otherwi
     """
     seen = urls.select(F.col(key).alias("_key"), F.col(url).alias("_url")).withColumns({"_host": host(F.col("_url")), "_path": path(F.col("_url"))})
     seen = seen.withColumn("_place", F.concat("_host", "_path"))
-    tokens = F.array_distinct(F.split(F.col("_place"), r"[./]"))
+    tokens = F.array_distinct(F.split(F.col("_place"), BREAKS))
     wanted = rules.select(F.explode("tokens").alias("_token")).distinct()
     counts = seen.select(F.explode(tokens).alias("_token")).join(wanted, "_token", "left_semi").groupBy("_token").count()
     rare = (rules.withColumn("_token", F.explode("tokens")).join(counts, "_token", "left")
