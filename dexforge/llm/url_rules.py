@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Between the tokens of a URL's host and path, and of the rules alike.
 BREAKS = r"[./:-]"
+# Words that mark unwanted hosts, as a whole host label or a part of one between hyphens.
+HOST_WORDS = """ads adserver adservice adverts advertising banners popads popunder tracker trackers tracking
+    casino casinos gambling bet bets betting poker jackpot roulette slots
+    adult porn porno xxx sex sexcam erotic escorts hentai nude nudes
+    spam spammer phishing malware warez
+    pharmacy pharma pill pills viagra cialis""".split()
 # Unwanted pages by pattern, for URLs that no listed rule fits: (regular expression, tokens it needs).
 PATTERNS = (
     (r"^(?:[^/]*\.)?doubleclick\.net(?:/|$)", ("doubleclick", "net")),
-    (r"^ads\.|/ads/", ("ads",)),
-    (r"^(?:[^/]*\.)?tracker\.", ("tracker",)),
-    (r"^(?:[^/]*\.)?tracking\.", ("tracking",)),
     (r"/wp-login\.php$", ("wp-login", "php")),
     (r"/cgi-bin/", ("cgi-bin",)),
-    (r"^(?:[^/]*\.)?casino\.|/casino/", ("casino",)),
-    (r"^(?:[^/]*\.)?porn\.|/porn/", ("porn",)),
+    *((f"/{word}/", (word,)) for word in ("ads", "casino", "porn")),
+    *((rf"^(?:[^/]*[.-])?{word}(?:[.:/-]|$)", (word,)) for word in HOST_WORDS),
 )
 
 
