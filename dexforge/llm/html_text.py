@@ -2,15 +2,17 @@
 
 A streaming parser turns the page into lines (one per block element) with their text length, number
 of tags and link text. The ratio of text to tags, smoothed with a Gaussian over neighbouring lines
-and split into two clusters, marks the lines of dense text. The content region is the smallest page
-element that holds nearly all of them; its lines are the main text, short ones included, except those
-inside navigation, notices, adverts, forms or reader comments.
+and split into two clusters, marks the lines of dense text. The content region is the element marked
+as the article, or else the smallest that holds nearly all dense text. Its lines are the main text, short
+ones included, except those inside navigation, notices, adverts, forms or reader comments. Without a
+marked article, neighbouring elements with text outside links belong to it as well.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -64,6 +66,12 @@ class Lines(HTMLParser):
     def block(self) -> int:
         return next((number for tag, number, *_ in reversed(self.stack) if tag in BLOCKS), 0)
 
+    def around(self, at: int) -> Iterator[int]:
+        """A block element and those that it is in, innermost first."""
+        while at:
+            yield at
+            at = self.parents[at]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -120,7 +128,9 @@ def dense(lines: list[tuple], sigma: float = 2.0) -> np.ndarray:
     ratio = np.array([max(0, len(text) - linked) / (1 + tags) for text, tags, linked, *_ in lines], float)
     reach = math.ceil(2 * sigma)
     kernel = np.exp(-(np.arange(-reach, reach + 1) ** 2) / (2 * sigma**2))
-    smooth = np.convolve(np.pad(ratio, reach), kernel / kernel.sum(), "valid")
+    # Near the ends of the page, only the part of the kernel that lies on lines counts.
+    smooth, share = (np.convolve(np.pad(x, reach), kernel, "valid") for x in (ratio, np.ones(len(ratio))))
+    smooth /= share
     low, high = smooth.min(), smooth.max()
     for _ in range(20):  # two means on a line
         cut = (low + high) / 2
@@ -145,21 +155,18 @@ def main_text(html: str | None) -> str:
     chosen = [line for line, good in zip(lines, dense(lines), strict=True) if good]
     weight: dict[int, int] = {}
     for text, *_, at, _ in chosen:
-        while at:
-            weight[at] = weight.get(at, 0) + len(text)
-            at = page.parents[at]
+        for e in page.around(at):
+            weight[e] = weight.get(e, 0) + len(text)
     total = sum(len(line[0]) for line in chosen)
     # An element marked as the article wins if it holds most of the dense text.
     marked = [e for e, w in weight.items() if page.content[e] and w >= 0.5 * total]
     whole = [e for e, w in weight.items() if page.holds[e] and w >= 0.9 * total]
     region = min(marked, default=0) or max(whole, default=0)
-
-    def within(at: int) -> bool:
-        while at and at != region:
-            at = page.parents[at]
-        return at == region
-
-    return " ".join(line[0] for line in lines if within(line[3]))
+    # Elsewhere, text that is not mostly links belongs to it too, with what is in the same element.
+    beside = [] if marked else [line for line in lines if len(line[0]) > 2 * line[2]]
+    parts = {e for line in beside for e in page.around(line[3])} - set(page.around(region)) | {region}
+    kept = set(map(id, beside))
+    return " ".join(line[0] for line in lines if not region or id(line) in kept or not parts.isdisjoint(page.around(line[3])))
 
 
 def extract(html: Column) -> Column:
