@@ -35,6 +35,9 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"sha(1|256|384|512)-[A-Za-z0-9+/=]+",
     r"/?([A-Za-z_.-]+/)+[A-Za-z0-9_.-]{0,19}", r"[A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]{1,4}", r"[0-9/+=_-]+",
 )
+# What a word or a number looks like, between the separators of a candidate string.
+PLAIN = re.compile(r"[A-Za-z]*[0-9]{0,4}|[0-9]+")
+NEVER = re.compile(r"(?!)")
 CANDIDATE = np.zeros(256, bool)
 CANDIDATE[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/_=-"]] = True
 DIGIT = np.zeros(256, bool)
@@ -83,6 +86,21 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def left_over(text: str, covered: list[tuple[int, int]], allowed: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The secret parts of a candidate string outside the covered spans, which come in order.
+
+    A part is secret if it looks random itself, or if the whole string does and the part is more than words and
+    numbers. Allowed shapes count for the parts only: a known secret may make the whole string look like a path.
+    """
+    whole, at = random_looking(text, NEVER), 0
+    for start, end in [*covered, (len(text), len(text))]:
+        part = text[at : max(at, start)].strip("+/_=-")
+        mixed = not all(map(PLAIN.fullmatch, re.split(r"[+/_=-]+", part)))
+        if whole and mixed and not allowed.fullmatch(part) or random_looking(part, allowed):
+            yield at, start
+        at = max(at, end)
+
+
 def scan_batch(texts: pa.Array, allowed: re.Pattern) -> list[list[tuple[int, int, int]]]:
     """Spans of each text as sorted (start, kind, end) in code points; empty lists for most texts."""
     data, offsets = text_bytes(texts)
@@ -103,12 +121,15 @@ def scan_batch(texts: pa.Array, allowed: re.Pattern) -> list[list[tuple[int, int
     long = (ends - starts >= WINDOW) & (digits[ends] > digits[starts])
     starts, ends = starts[long], ends[long]
     for doc, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends, strict=True):
-        if random_looking(data[start:end].tobytes().decode(), allowed):
-            before = data[offsets[doc] : start]
-            at = int(np.count_nonzero((before & 0xC0) != 0x80))
-            span = (at, 3, at + int(end - start))
-            if not any(a < span[2] and span[0] < b for a, _, b in found[doc]):
-                found[doc].append(span)
+        word = data[start:end].tobytes().decode()
+        random = random_looking(word, allowed)
+        if not random and not found[doc]:
+            continue
+        before = data[offsets[doc] : start]
+        at = int(np.count_nonzero((before & 0xC0) != 0x80))
+        covered = [(a - at, b - at) for a, _, b in found[doc] if a < at + len(word) and at < b]
+        parts = left_over(word, covered, allowed) if covered else [(0, len(word))] if random else []
+        found[doc] += [(at + a, 3, at + b) for a, b in parts]
     return [sorted(x) for x in found]
 
 
@@ -116,7 +137,8 @@ def scan(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED
     """Add an array of (start, end, kind) structs: the secrets of every whole text, in order.
 
     Positions count code points, ends are exclusive. Kinds: assign, access, hex, entropy. Spans of
-    the first three may overlap each other; an entropy span never overlaps another. NULL and empty
+    the first three may overlap each other; an entropy span never overlaps another, and of a string that
+    holds a known secret it covers the rest. NULL and empty
     texts have none. Rows and other columns stay; a column called like `name` is replaced.
     """
     shapes = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
