@@ -14,3 +14,18 @@ def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     kind = docs.schema[key].dataType
     picked: list[Column] = [F.col(key).alias("_key"), F.coalesce(F.col(key), F.lit(0).cast(kind)).alias("_id"), F.xxhash64(key, text).alias("_hash"), F.col(text).alias("_text")]
     return docs.select(*picked)
+
+
+def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
+    """Add the column _row, one number for each distinct pair of id and text; also tell if all ids were unique.
+
+    The number is the id. A NULL id, and all but one text of a repeated id, get a number from 2^62 on,
+    made of a hash; real ids must be smaller.
+    """
+    own = F.col(key).cast("long")
+    if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs.withColumn("_row", own), True
+    hashed = docs.withColumn("_hash", F.xxhash64(key, text))
+    first = hashed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_hash").alias("_first"))
+    made = F.shiftrightunsigned("_hash", 2) + F.lit(2**62)
+    return hashed.join(first, key, "left").withColumn("_row", F.when(F.col("_hash") == F.col("_first"), own).otherwise(made)).drop("_hash", "_first"), False
