@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexforge.llm import byte_repeats, decontaminate, html_text, neighbours, packing, secret_scan, similar_sets, toxicity, url_rules, word_repeats
+from dexforge.llm import (byte_repeats, decontaminate, html_text, line_quality, neighbours, packing, ranking, secret_scan, similar_sets, toxicity,
+                          url_rules, whitening, word_repeats)
 from dexforge.session import ship_code
 
 
@@ -23,9 +24,9 @@ def url_filters(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge(pages, url_rules.rule_table(spark, SITE_RULES), "page_id").drop("url")
 
 
-def fold(key: Column) -> Column:
-    """Remainder by three of the CRC-32 of a key's text."""
-    return F.crc32(key.cast("string").cast("binary")) % 3
+def fold(key: Column, folds: int = 3) -> Column:
+    """Remainder of the CRC-32 of a key's text."""
+    return F.crc32(key.cast("string").cast("binary")) % folds
 
 
 TOXIC_SCORE = 0.7
@@ -103,3 +104,29 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_sets.similar_groups(read(spark, folder, "documents"), "doc_id").withColumnRenamed("component", "component_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first 16 principal components, each with variance 1."""
+    return whitening.whiten(read(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank(read(spark, folder, "documents"), read(spark, folder, "benchmark"), "doc_id", "text", "item_id", "text")
+
+
+GOOD_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str, sample: int = 20_000) -> DataFrame:
+    """Quality of every document, learnt from the labels whose fold of five is not 0.
+
+    At most `sample` labelled documents train the model: those whose ids have the smallest hashes.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).dropna()
+    chosen = labels.where(fold(F.col("doc_id"), 5) != 0).orderBy(F.xxhash64("doc_id")).limit(sample)
+    model = line_quality.fit(docs.join(F.broadcast(chosen), "doc_id"))
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), line_quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

@@ -75,10 +75,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between ASCII white space, and the len+1 word offsets of the texts."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and the len+1 word offsets of the texts.
+
+    `between` marks the byte values that separate words, by default ASCII white space.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
