@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexforge.plans import analytics, guides, overview as ov, quality
-from dexforge.plans.catalog import Catalog, build_catalog as _build, rebuild_catalog as _rebuild
+from dexforge.plans import catalog as catalogs, loads
+from dexforge.plans.catalog import Catalog
 from dexforge.session import configure, new_work_dir
 from dexforge.sources.feeds import Feeds
 
@@ -84,7 +85,11 @@ def load_learnsets(spark, feed_dir):
 
 
 def load_sprites(spark, feed_dir):
-    return _catalog(spark, feed_dir)["pokemon_sprites"]
+    """Publish the sprite table once the whole batch is written, and read it."""
+    from dexforge.operators.writes import TableStore, publish_batch
+    store = TableStore(spark, new_work_dir(spark, "sprites"))
+    publish_batch(store, {"pokemon_sprites": _catalog(spark, feed_dir)["pokemon_sprites"]})
+    return store.read("pokemon_sprites")
 
 
 def load_abilities(spark, feed_dir):
@@ -110,13 +115,15 @@ def load_ability_prose(spark, feed_dir):
 # --- batch build -----------------------------------------------------------------
 
 def build_catalog(spark, feed_dir):
-    cat = _catalog(spark, feed_dir)
-    return _build(cat, new_work_dir(spark, "catalog"))
+    return catalogs.build_catalog(_catalog(spark, feed_dir), new_work_dir(spark, "catalog"))
 
 
-def rebuild_catalog_after_stop(spark, feed_dir):
-    cat = _catalog(spark, feed_dir)
-    return _rebuild(cat, new_work_dir(spark, "catalog"), "build")
+def resume_build(spark, feed_dir, out_root: str, run_id: str):
+    """Finish the catalogue build of this run id, which may have stopped at any point.
+
+    Tables that it wrote completely are kept, the others are built, and all are published together;
+    rows that are published already stay as they are."""
+    return catalogs.build_catalog(_catalog(spark, feed_dir), out_root, run_id=run_id, keep_published=True)
 
 
 # --- overview and published queries --------------------------------------------
@@ -155,7 +162,8 @@ def learnset(spark, feed_dir, form_id: int | None = None, version_group_id: int
 
 
 def sprite_coverage(spark, feed_dir):
-    return ov.sprite_coverage(_catalog(spark, feed_dir)["pokemon_sprites"])
+    cat = _catalog(spark, feed_dir)
+    return ov.sprite_coverage(loads.forms_with_front(cat.feeds["sprite_files"], cat["pokemon"]))
 
 
 def preview_species(spark, feed_dir):
@@ -357,7 +365,7 @@ def null_profile(spark, feed_dir):
 
 
 def data_quality_report(spark, feed_dir):
-    return _catalog(spark, feed_dir).reject_counts()
+    return catalogs.reject_counts(_catalog(spark, feed_dir), new_work_dir(spark, "quality-report"))
 
 
 # --- models ------------------------------------------------------------------------

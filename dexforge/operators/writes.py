@@ -162,9 +162,12 @@ class TableStore:
         return path
 
     def is_complete(self, path: str) -> bool:
-        """A Spark write is complete when its success marker exists; a folder
-        of partitions is complete when every partition is."""
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
+        """A Spark write is complete when its success marker exists, in its
+        folder or, for one partition of it, in the one above; a folder of
+        partitions is complete when every partition is."""
+        above, _, name = path.rpartition("/")
+        if path_exists(self.spark, f"{path}/_SUCCESS") or \
+                "=" in name and path_exists(self.spark, f"{above}/_SUCCESS"):
             return True
         parts = [n for n in list_names(self.spark, path) if "=" in n]
         return bool(parts) and all(path_exists(self.spark, f"{path}/{n}/_SUCCESS")
@@ -201,7 +204,9 @@ class TableStore:
         cur = self.current()
         if not cur or table not in cur["tables"]:
             raise KeyError(f"table {table} is not published under {self.root}")
-        return self.spark.read.parquet(cur["tables"][table])
+        df = self.spark.read.parquet(cur["tables"][table])
+        # Names with an underscore are notes of the load that wrote the files.
+        return df.drop(*[c for c in df.columns if c.startswith("_")])
 
     def published(self) -> dict[str, str]:
         cur = self.current()

@@ -1,34 +1,30 @@
 """The catalogue: every curated table built from the raw feeds, parents first.
 
-``Catalog`` builds each curated table on first use and reuses it, so a
-query that needs forms, species and generations plans each load once.
-``build_catalog`` writes all tables as one new version and publishes them
-together; ``rebuild_catalog`` resumes a build that stopped part way.
+``Catalog`` plans each curated table on first use and reuses it, so a query
+that needs forms, species and generations plans each load once.
+
+``build_catalog`` writes all tables of a run and publishes them together. Each
+feed is read and judged once: one write holds the table and, beside it, the
+rejected rows with the rule that they broke. The files of a run are its
+journal: a run that stopped is given the same run id again, keeps every table
+that was completely written, and builds only the others.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexforge.operators.constraints import SET_ASIDE, Loaded, LoadError, union_rejects
-from dexforge.operators.writes import TableStore, insert_ignore, path_exists
+from dexforge.operators.constraints import SET_ASIDE, LoadError, union_rejects
+from dexforge.operators.sieve import LOADED, OUTCOME, RECORD, RULE, Loaded, rejects_in
+from dexforge.operators.writes import TableStore, insert_ignore, list_names, path_exists
 from dexforge.plans import loads
 from dexforge.sources.feeds import Feeds
 
-# Curated tables of the batch job, parents before children.
-BUILD_ORDER = (
-    "generations", "types", "pokemon_species", "pokemon", "pokemon_stats", "pokemon_types",
-    "moves", "type_efficacy", "pokemon_flavor_text", "pokemon_evolution", "pokemon_moves",
-    "pokemon_sprites")
-
-# Curated tables written once per catalogue because many plans read them.
-MATERIALISED = ("pokemon_species",)
-
-# Primary keys of the curated tables.
+# Primary keys of the curated tables; parents come before their children.
 TABLE_KEYS = {
     "generations": ["id"],
     "types": ["id"],
@@ -42,7 +38,19 @@ TABLE_KEYS = {
     "pokemon_evolution": ["id"],
     "pokemon_moves": ["pokemon_id", "version_group_id", "move_id", "learn_method"],
     "pokemon_sprites": ["pokemon_id"],
+    "abilities": ["id"],
+    "pokemon_abilities": ["pokemon_id", "slot"],
+    "egg_groups": ["id"],
+    "pokemon_egg_groups": ["species_id", "egg_group_id"],
+    "ability_prose": ["ability_id"],
 }
+ALL_TABLES = tuple(TABLE_KEYS)
+
+# Curated tables of the batch job, without abilities and egg groups.
+BUILD_ORDER = ALL_TABLES[:12]
+
+# Curated tables written once per catalogue because many plans read them.
+MATERIALISED = ("pokemon_species",)
 
 
 class Catalog:
@@ -78,16 +86,13 @@ class Catalog:
         return self._loaded[name]
 
     def table(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        loaded = self.loaded(name)
-        if name in MATERIALISED and not getattr(loaded, "_materialised", False):
+        if name not in self._given:
+            table = self.loaded(name).table
             # Species come out of an iterative chain resolution and are read by
             # forms, dex texts, evolutions and the overview: write them once to
             # the checkpoint folder and let every reader scan that copy.
-            loaded.table = loaded.table.checkpoint()
-            loaded._materialised = True
-        return loaded.table
+            self._given[name] = table.checkpoint() if name in MATERIALISED else table
+        return self._given[name]
 
     def use_published(self, name: str, df: DataFrame) -> None:
         """Read ``name`` from ``df`` (e.g. its written copy) from now on."""
@@ -141,99 +146,104 @@ class Catalog:
             return loads.load_ability_prose(f["ability_prose"], t("abilities"))
         raise KeyError(name)
 
-    def rejects(self, names=BUILD_ORDER) -> DataFrame:
-        return union_rejects([self.loaded(n).rejects for n in names])
-
-    def reject_counts(self, names=BUILD_ORDER) -> DataFrame:
-        """(table, rule, outcome, rows) per load. Each table's rejects are
-        counted in their own job and the small results are combined."""
-        parts = []
-        for n in names:
-            counts = self.loaded(n).rejects.groupBy("table", "rule", "outcome") \
-                         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            parts.append(counts.checkpoint())
-        return union_rejects(parts)
 
+def _judge(catalog: Catalog, store: TableStore, run_id: str, name: str) -> tuple[str, DataFrame]:
+    """Write all judged rows of a load, unless this run has done so already.
 
-def _count_rows(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """(table, rows) of published tables, counted from their files."""
-    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(rows, "table string, rows bigint")
+    Returns the folder and the curated table in it. A write that was cut off
+    has no success marker; the next attempt leaves it alone and takes a folder
+    of its own.
+    """
+    spark = store.spark
+    base = store.table_path(run_id, name)
+    done = [a for a in list_names(spark, base) if path_exists(spark, f"{base}/{a}/_SUCCESS")]
+    loaded = catalog.loaded(name)
+    if not done:
+        done = [f"attempt-{uuid.uuid4().hex[:12]}"]
+        loaded.judged.write.partitionBy(OUTCOME).parquet(f"{base}/{done[0]}")
+    path = f"{base}/{done[0]}"
+    rows = spark.read.schema(loaded.judged.schema).parquet(path)
+    return path, rows.filter(F.col(OUTCOME) == LOADED).drop(OUTCOME, RULE, RECORD)
 
 
 def build_catalog(catalog: Catalog, out_root: str, strict: bool = False,
-                  quarantine: bool = True) -> DataFrame:
-    """Load every curated table and publish them together.
-
-    Each table is written into one new version folder, parents first. Set
-    aside rows go to a quarantine table of the same version. In strict mode a
-    set-aside row in any table stops the build before anything is published.
-    Only after every table is written is the manifest created, so readers keep
-    the previous version until then. Returns (table, rows published).
+                  tables: Sequence[str] = BUILD_ORDER, run_id: str | None = None,
+                  keep_published: bool = False) -> DataFrame:
+    """Load curated tables and publish them together; returns (table, rows published).
+
+    Readers see the previous release until all tables are written. In strict
+    mode a set-aside row stops the build before anything is published.
+
+    A ``run_id`` names the run. When a run with this id was stopped, its
+    complete tables are taken as they are and only the missing ones are built;
+    when it was published, nothing is done. With ``keep_published``, rows of
+    the current release win over new ones with the same key, and only keys that
+    it lacks are added; else the new tables replace it.
     """
     spark = catalog.feeds["code_lists"].sparkSession
     store = TableStore(spark, out_root)
-    version = store.new_version()
-    paths = {}
-    for name in BUILD_ORDER:
-        loaded = catalog.loaded(name)
-        if strict:
-            first = loaded.set_aside().limit(1).collect()
-            if first:
-                raise LoadError(f"strict build: {name} set a row aside: {first[0].asDict()}")
-        paths[name] = store.write(loaded.table, version, name)
-        if quarantine:
-            # Each table's rejects land in their own part of the quarantine table.
-            store.write(loaded.rejects, version, f"_rejects/table={name}")
+    run_id = run_id or store.new_version()
+    if (store.current() or {}).get("version") == run_id:
+        return _count_rows(store, tables)
+    before = store.published() if keep_published else {}
+    paths, rejects = {}, {}
+    for name in tables:
+        path, table = _judge(catalog, store, run_id, name)
+        if strict and path_exists(spark, f"{path}/{OUTCOME}={SET_ASIDE}"):
+            bad = spark.read.parquet(f"{path}/{OUTCOME}={SET_ASIDE}").first()
+            raise LoadError(f"strict build: {name} set a row aside: {bad[RULE]} {bad[RECORD]}")
+        if name in before:
+            table = insert_ignore(store.read(name), table, TABLE_KEYS[name], TABLE_KEYS[name])
+            merged = store.write(table, run_id, f"merged/{name}-{uuid.uuid4().hex[:12]}")
+            table = spark.read.parquet(merged)
+            paths[name] = merged
+        elif path_exists(spark, f"{path}/{OUTCOME}={LOADED}"):
+            paths[name] = f"{path}/{OUTCOME}={LOADED}"
+        else:  # no row was loaded
+            paths[name] = store.write(table, run_id, f"merged/{name}-{uuid.uuid4().hex[:12]}")
+        rejects[name] = path
         # Children check their references against the written copy.
-        catalog.use_published(name, spark.read.parquet(paths[name]))
-    if quarantine:
-        paths["_rejects"] = store.table_path(version, "_rejects")
-    store.publish(paths, {"version": version})
-    return _count_rows(spark, {n: p for n, p in paths.items() if n in TABLE_KEYS})
-
-
-def rebuild_catalog(catalog: Catalog, out_root: str, run_id: str) -> DataFrame:
-    """Finish a catalogue build that may have stopped part way, idempotently.
-
-    ``run_id`` names the build. Tables this build already published (listed in
-    its progress manifest) are kept as they are; each missing table is loaded
-    with the curated parents read back from what is published, merged into
-    any rows already present for it (existing keys win), written to a new
-    folder and published before the next table starts. A table folder that was
-    half written when the stop came never appears in a manifest, so readers
-    never see it. Running the job again after it finished changes nothing.
-    """
-    spark = catalog.feeds["code_lists"].sparkSession
-    store = TableStore(spark, f"{out_root}/{run_id}")
-    done = store.published()
-    tables = {n: spark.read.parquet(p) for n, p in done.items()}
-    resumed = Catalog(catalog.feeds, catalog.strict, tables, catalog.sprite_root)
-    for name in BUILD_ORDER:
-        if name in done:
-            continue
-        fresh = resumed.loaded(name).table
-        existing = tables.get(name)
-        merged = insert_ignore(existing, fresh.withColumn("__o", F.lit(0)), TABLE_KEYS[name],
-                               [F.col("__o")]).drop("__o") if existing is not None else fresh
-        version = store.new_version()
-        path = store.write(merged, version, name)
-        store.publish({name: path}, {"version": version, "table": name})
-        tables[name] = spark.read.parquet(path)
-        resumed._given[name] = tables[name]
-    return _count_rows(spark, store.published())
+        catalog.use_published(name, table)
+    store.publish(paths, {"version": run_id, "rejects": rejects})
+    return _count_rows(store, tables)
+
+
+def _count_rows(store: TableStore, tables: Sequence[str]) -> DataFrame:
+    """(table, rows) of published tables, counted from their files."""
+    return store.spark.createDataFrame([(name, store.read(name).count()) for name in tables],
+                                       "table string, rows bigint")
 
 
 def read_published(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The curated tables of the newest published catalogue version."""
+    """The curated tables of the newest published release."""
     store = TableStore(spark, out_root)
-    return {n: spark.read.parquet(p) for n, p in store.published().items()
-            if not n.startswith("_")}
+    return {n: store.read(n) for n in store.published()}
+
 
+def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """(table, rule, outcome, record) of every feed row that the newest release does not hold."""
+    found = (TableStore(spark, out_root).current() or {}).get("rejects", {})
+    columns = f"{RULE} string, {RECORD} string, {OUTCOME} string"
+    return union_rejects([rejects_in(spark.read.schema(columns).parquet(path), name)
+                          for name, path in found.items()])
 
-def manifest_json(spark: SparkSession, out_root: str) -> str:
-    return json.dumps(TableStore(spark, out_root).current())
 
+def reject_counts(catalog: Catalog, out_root: str, tables: Sequence[str] = BUILD_ORDER) -> DataFrame:
+    """(table, rule, outcome, rows): how many feed rows each load dropped, set aside or overwrote.
 
-__all__ = ["BUILD_ORDER", "TABLE_KEYS", "Catalog", "build_catalog", "rebuild_catalog",
-           "read_published", "path_exists", "SET_ASIDE"]
+    The loads are written under ``out_root`` without being published; sprites,
+    which reject only files that are no form's image, are not loaded for it.
+    """
+    store = TableStore(catalog.feeds["code_lists"].sparkSession, out_root)
+    run_id = store.new_version()
+    parts = []
+    for name in tables:
+        if name == "pokemon_sprites":
+            parts.append(loads.stray_files(catalog.feeds["sprite_files"], catalog.sprite_root))
+            continue
+        path, table = _judge(catalog, store, run_id, name)
+        catalog.use_published(name, table)
+        parts.append(rejects_in(store.spark.read.schema(catalog.loaded(name).judged.schema)
+                                .parquet(path), name))
+    return union_rejects([p.groupBy("table", "rule", "outcome")
+                          .agg(F.count(F.lit(1)).cast("bigint").alias("rows")) for p in parts])

@@ -2,7 +2,8 @@
 
 Each ``load_*`` takes the raw feed frames (read with their stored order by
 ``dexforge.sources.feeds``) and the curated parent tables it references, and
-returns a ``Loaded``. Rules shared by all loaders:
+returns a ``Loaded``, whose table and rejects follow from the same rules. Rules
+shared by all loaders:
 
 * "first in stored order" is decided on ``(_src_file, _src_row)``;
 * labels come from the first row per id of a code list;
@@ -18,17 +19,15 @@ code lists, and splits skewed partitions from runtime sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexforge.functions.columns import (blank_to_int, blank_to_null, damage_class,
                                         flatten_breaks, int_to_bool, is_bad_integer,
                                         is_present, try_blank_to_int)
-from dexforge.operators.constraints import (DROPPED, OVERWRITTEN, SET_ASIDE, Loaded,
-                                            LoadError, check_not_null, duplicate_key_rows,
-                                            rejects_of, split_foreign_key, union_rejects)
 from dexforge.operators.graph import BROKEN, resolve_chains
 from dexforge.operators.relational import rank_within_key
+from dexforge.operators.sieve import DROPPED, SET_ASIDE, Loaded, Sieve
 from dexforge.sources.feeds import ORDER, SRC_FILE, SRC_ROW
 
 ENGLISH = 9
@@ -39,27 +38,6 @@ def _order():
     return [F.col(SRC_FILE), F.col(SRC_ROW)]
 
 
-class _Later:
-    """A frame built only when first used (for rejects nobody may read)."""
-
-    def __init__(self, build):
-        self.build = build
-
-
-def first_wins(df: DataFrame, keys, table: str) -> tuple[DataFrame, _Later]:
-    """(first row per key in stored order, the later rows as 'overwritten' rejects)."""
-    ranked = rank_within_key(df, keys, _order())
-    winners = ranked.filter("__rn = 1").drop("__rn")
-    losers = _Later(lambda: rejects_of(ranked.filter("__rn > 1"), table, "primary_key",
-                                       OVERWRITTEN))
-    return winners, losers
-
-
-def _union(parts) -> DataFrame:
-    """Union of reject frames, building any ``_Later`` part."""
-    return union_rejects([p.build() if isinstance(p, _Later) else p for p in parts])
-
-
 def code_list(code_lists: DataFrame, name: str, label: str = "identifier") -> DataFrame:
     """First (id, label) row per id of one code list."""
     rows = code_lists.filter(F.col("list") == name)
@@ -82,16 +60,9 @@ class CodeLists:
             self._cache[key] = code_list(self.raw, name, label)
         return self._cache[key]
 
-    def labels(self, name: str, alias: str) -> DataFrame:
-        """(id, alias) pairs of one list."""
-        return self.get(name).select(F.col("id").alias(f"__{alias}_id"),
-                                     F.col("identifier").alias(alias))
-
-
-def _lookup(df: DataFrame, fk, labels: DataFrame, alias: str) -> DataFrame:
-    key = f"__{alias}_id"
-    fk_col = F.col(fk) if isinstance(fk, str) else fk
-    return df.join(labels, fk_col == F.col(key), "left").drop(key)
+    def labels(self, name: str) -> DataFrame:
+        """(id, identifier) pairs of one list."""
+        return self.get(name).select("id", "identifier")
 
 
 # --- generations and types ---------------------------------------------------
@@ -99,32 +70,27 @@ def _lookup(df: DataFrame, fk, labels: DataFrame, alias: str) -> DataFrame:
 def load_generations(code_lists: DataFrame, codes: CodeLists | None = None) -> Loaded:
     """Curated generations: id, main_region (label of the parent region), identifier."""
     codes = codes or CodeLists(code_lists)
-    rows = code_lists.filter(F.col("list") == "generation")
-    winners, losers = first_wins(rows, ["id"], "generations")
-    bad = check_not_null(winners, ["identifier"])
-    good = winners.filter(F.col("identifier").isNotNull())
-    table = _lookup(good, "parent_id", codes.labels("region", "main_region"), "main_region")
-    table = table.select(F.col("id").cast("bigint"), F.col("main_region"), F.col("identifier"))
-    rejects = lambda: _union([losers, rejects_of(bad, "generations", F.col("__rule"), SET_ASIDE)])
-    return Loaded("generations", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.not_null("identifier")
+        s.lookup("parent_id", codes.labels("region"), "main_region")
+        return "id", "main_region", "identifier"
+
+    return Loaded("generations", code_lists.filter(F.col("list") == "generation"), rules)
 
 
 def load_types(code_lists: DataFrame, generations: DataFrame) -> Loaded:
     """Curated types: id, identifier, generation_id, damage_class."""
-    rows = code_lists.filter(F.col("list") == "type")
-    winners, losers = first_wins(rows, ["id"], "types")
-    bad_null = check_not_null(winners, ["identifier"])
-    named = winners.filter(F.col("identifier").isNotNull()).withColumn("generation_id",
-                                                                        F.col("parent_id"))
-    ok, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
-    table = ok.select("id", "identifier", F.col("generation_id").cast("bigint"),
-                      damage_class("class_id").alias("damage_class"))
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_null, "types", F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_gen, "types", "foreign_key:generation_id", SET_ASIDE),
-    ])
-    return Loaded("types", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.not_null("identifier")
+        s.compute({"generation_id": s.col("parent_id"), "damage_class": damage_class("class_id")})
+        s.known("generation_id", generations)
+        return "id", "identifier", "generation_id", "damage_class"
+
+    return Loaded("types", code_lists.filter(F.col("list") == "type"), rules)
 
 
 # --- species -----------------------------------------------------------------
@@ -145,7 +111,7 @@ def english_genus(local_names: DataFrame) -> DataFrame:
                               & (F.col("local_language_id") == ENGLISH)
                               & is_present("genus"))
     ranked = rank_within_key(rows, ["entity_id"], _order())
-    return ranked.filter("__rn = 1").select(F.col("entity_id").alias("__g_id"), "genus")
+    return ranked.filter("__rn = 1").select("entity_id", "genus")
 
 
 def load_species(species: DataFrame, code_lists: DataFrame, local_names: DataFrame,
@@ -160,39 +126,26 @@ def load_species(species: DataFrame, code_lists: DataFrame, local_names: DataFra
     chain to its end).
     """
     codes = codes or CodeLists(code_lists)
-    winners, losers = first_wins(species, ["id"], "pokemon_species")
-    parsed = winners.withColumns({
-        "evolves_from_species_id": blank_to_int("evolves_from_species_id", "bigint",
-                                                "pokemon_species.evolves_from_species_id"),
-        "habitat_id": blank_to_int("habitat_id", "bigint", "pokemon_species.habitat_id"),
-        "conquest_order": blank_to_int("conquest_order", "int", "pokemon_species.conquest_order"),
-    })
-    bad_null = check_not_null(parsed, ["identifier"])
-    named = parsed.filter(F.col("identifier").isNotNull())
-    in_gen, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
-
-    chains = resolve_chains(in_gen, "id", "evolves_from_species_id")
-    broken = chains.filter(F.col("status") == BROKEN).select(F.col("id").alias("__bid"))
-    kept = in_gen.join(broken, F.col("id") == F.col("__bid"), "left_anti")
-    bad_parent = in_gen.join(broken, F.col("id") == F.col("__bid"), "left_semi")
-
-    out = _lookup(kept, "color_id", codes.labels("color", "color"), "color")
-    out = _lookup(out, "shape_id", codes.labels("shape", "shape"), "shape")
-    out = _lookup(out, "habitat_id", codes.labels("habitat", "habitat"), "habitat")
-    out = _lookup(out, "growth_rate_id", codes.labels("growth_rate", "growth_rate"),
-                  "growth_rate")
-    out = out.withColumns({f: int_to_bool(f) for f in SPECIES_FLAGS})
-    genus = english_genus(local_names)
-    out = out.join(genus, F.col("id") == F.col("__g_id"), "left").drop("__g_id")
-    table = out.select(*SPECIES_COLUMNS)
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_null, "pokemon_species", F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_gen, "pokemon_species", "foreign_key:generation_id", SET_ASIDE),
-        rejects_of(bad_parent, "pokemon_species", "foreign_key:evolves_from_species_id",
-                   SET_ASIDE),
-    ])
-    return Loaded("pokemon_species", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.parse({c: blank_to_int(c, kind, f"pokemon_species.{c}") for c, kind in (
+            ("evolves_from_species_id", "bigint"), ("habitat_id", "bigint"),
+            ("conquest_order", "int"))})
+        s.not_null("identifier")
+        s.known("generation_id", generations)
+        nodes = s.rows.filter(s.sound).select("id", s.col("evolves_from_species_id").alias("parent"))
+        broken = resolve_chains(nodes).filter(F.col("status") == BROKEN)
+        s.rows = s.rows.join(broken.select(F.col("id").alias("__broken")),
+                             s.sound & (F.col("id") == F.col("__broken")), "left")
+        s.reject(F.col("__broken").isNotNull(), "foreign_key:evolves_from_species_id")
+        for name in ("color", "shape", "habitat", "growth_rate"):
+            s.lookup(f"{name}_id", codes.labels(name), name)
+        s.compute({f: int_to_bool(f) for f in SPECIES_FLAGS})
+        s.lookup("id", english_genus(local_names), "genus")
+        return SPECIES_COLUMNS
+
+    return Loaded("pokemon_species", species, rules)
 
 
 # --- forms, stats, type slots ------------------------------------------------
@@ -206,68 +159,50 @@ def load_forms(pokemon: DataFrame, species: DataFrame) -> Loaded:
 
     Forms with a NULL identifier or an unknown (non-NULL) species are set aside.
     """
-    winners, losers = first_wins(pokemon, ["id"], "pokemon")
-    parsed = winners.withColumns({
-        "base_experience": blank_to_int("base_experience", "int", "pokemon.base_experience"),
-        "is_default": int_to_bool("is_default"),
-    })
-    bad_null = check_not_null(parsed, ["identifier"])
-    named = parsed.filter(F.col("identifier").isNotNull())
-    ok, bad_species = split_foreign_key(named, "species_id", species, "id")
-    table = ok.select(*FORM_COLUMNS)
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_null, "pokemon", F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_species, "pokemon", "foreign_key:species_id", SET_ASIDE),
-    ])
-    return Loaded("pokemon", table, rejects)
-
-
-def _direct_load(feed: DataFrame, table: str, key, not_null, domain_col: str, domain,
-                 references, columns, strict: bool) -> Loaded:
-    """Shared body of the direct loads: rows bind as they are, and any row that
-    breaks a rule is set aside with that rule (no row wins over another)."""
-    bad_null = check_not_null(feed, not_null)
-    rest = feed.filter(" AND ".join(f"{c} IS NOT NULL" for c in not_null))
-    in_domain = domain(F.col(domain_col))
-    bad_domain = rest.filter(~in_domain)
-    rest = rest.filter(in_domain)
-    unique, repeated = duplicate_key_rows(rest, key)
-    broken = []
-    for col, parent, pkey in references:
-        unique, bad = split_foreign_key(unique, col, parent, pkey)
-        broken.append((col, bad))
-
-    def rejects():
-        return union_rejects([
-            rejects_of(bad_null, table, F.col("__rule"), SET_ASIDE),
-            rejects_of(bad_domain, table, f"range:{domain_col}", SET_ASIDE),
-            rejects_of(repeated, table, "primary_key", SET_ASIDE),
-        ] + [rejects_of(bad, table, f"foreign_key:{col}", SET_ASIDE) for col, bad in broken])
-
-    loaded = Loaded(table, unique.select(*columns), rejects)
-    if strict:
-        first = loaded.set_aside().limit(1).collect()
-        if first:
-            raise LoadError(f"strict load of {table} rejected a row: {first[0].asDict()}")
-    return loaded
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.parse({"base_experience": blank_to_int("base_experience", "int",
+                                                 "pokemon.base_experience")})
+        s.compute({"is_default": int_to_bool("is_default")})
+        s.not_null("identifier")
+        s.known("species_id", species)
+        return FORM_COLUMNS
+
+    return Loaded("pokemon", pokemon, rules)
 
 
 def load_stats(stats: DataFrame, forms: DataFrame, strict: bool = False) -> Loaded:
-    """Curated base stats: one row per (form, stat 1-6); bad rows set aside."""
-    return _direct_load(
-        stats, "pokemon_stats", ["pokemon_id", "stat_id"],
-        ["pokemon_id", "stat_id", "base_stat", "effort"], "stat_id", lambda c: c.between(1, 6),
-        [("pokemon_id", forms, "id")], ["pokemon_id", "stat_id", "base_stat", "effort"], strict)
+    """Curated base stats: one row per (form, stat 1-6). Rows bind as they are: one that
+    breaks a rule is set aside, and stops a strict load."""
+    columns = ("pokemon_id", "stat_id", "base_stat", "effort")
+
+    def rules(s: Sieve):
+        s.not_null(*columns)
+        s.reject(~F.col("stat_id").between(1, 6), "range:stat_id")
+        s.unique(["pokemon_id", "stat_id"])
+        s.known("pokemon_id", forms)
+        return columns
+
+    loaded = Loaded("pokemon_stats", stats, rules)
+    return loaded.stop_if_set_aside("strict load of pokemon_stats") if strict else loaded
 
 
 def load_type_slots(types_feed: DataFrame, forms: DataFrame, types: DataFrame,
                     strict: bool = False) -> Loaded:
-    """Curated type slots: one row per (form, slot 1 or 2); bad rows set aside."""
-    return _direct_load(
-        types_feed, "pokemon_types", ["pokemon_id", "slot"], ["pokemon_id", "slot"], "slot",
-        lambda c: c.isin(1, 2), [("pokemon_id", forms, "id"), ("type_id", types, "id")],
-        ["pokemon_id", "slot", "type_id"], strict)
+    """Curated type slots: one row per (form, slot 1 or 2). Rows bind as they are: one that
+    breaks a rule is set aside, and stops a strict load."""
+
+    def rules(s: Sieve):
+        s.not_null("pokemon_id", "slot")
+        s.reject(~F.col("slot").isin(1, 2), "range:slot")
+        s.unique(["pokemon_id", "slot"])
+        s.known("pokemon_id", forms)
+        s.known("type_id", types)
+        return "pokemon_id", "slot", "type_id"
+
+    loaded = Loaded("pokemon_types", types_feed, rules)
+    return loaded.stop_if_set_aside("strict load of pokemon_types") if strict else loaded
 
 
 # --- moves -----------------------------------------------------------------------
@@ -293,45 +228,35 @@ def load_moves(moves: DataFrame, code_lists: DataFrame, local_names: DataFrame,
     """Curated moves: seven optional numbers parsed, target resolved, damage
     class decoded, English name backfilled (a NULL or '' name is taken as is)."""
     codes = codes or CodeLists(code_lists)
-    winners, losers = first_wins(moves, ["id"], "moves")
-    parsed = winners.withColumns({c: blank_to_int(c, "int", f"moves.{c}") for c in MOVE_NUMBERS})
-    bad_null = check_not_null(parsed, ["identifier", "priority"])
-    rest = parsed.filter(F.col("identifier").isNotNull() & F.col("priority").isNotNull())
-    rest, bad_gen = split_foreign_key(rest, "generation_id", generations, "id")
-    rest, bad_type = split_foreign_key(rest, "type_id", types, "id")
-    out = _lookup(rest, "target_id", codes.labels("move_target", "target"), "target")
-    out = out.withColumn("damage_class", damage_class("damage_class_id"))
-    names = rank_within_key(english_move_names(local_names), ["move_id"], _order()) \
-        .filter("__rn = 1").select(F.col("move_id").alias("__n_id"), "name")
-    out = out.join(names, F.col("id") == F.col("__n_id"), "left").drop("__n_id")
-    table = out.select(*MOVE_COLUMNS)
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_null, "moves", F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_gen, "moves", "foreign_key:generation_id", SET_ASIDE),
-        rejects_of(bad_type, "moves", "foreign_key:type_id", SET_ASIDE),
-    ])
-    return Loaded("moves", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.parse({c: blank_to_int(c, "int", f"moves.{c}") for c in MOVE_NUMBERS})
+        s.not_null("identifier", "priority")
+        s.known("generation_id", generations)
+        s.known("type_id", types)
+        s.lookup("target_id", codes.labels("move_target"), "target")
+        s.compute({"damage_class": damage_class("damage_class_id")})
+        names = rank_within_key(english_move_names(local_names), ["move_id"], _order())
+        s.lookup("id", names.filter("__rn = 1").select("move_id", "name"), "name")
+        return MOVE_COLUMNS
+
+    return Loaded("moves", moves, rules)
 
 
 # --- matchup matrix ------------------------------------------------------------
 
 def load_type_efficacy(cells: DataFrame, types: DataFrame) -> Loaded:
     """Curated matchup cells whose two types exist; first cell per pair wins."""
-    t = types.select(F.col("id").alias("__tid")).distinct()
-    known = cells.join(t, F.col("damage_type_id") == F.col("__tid"), "left_semi") \
-                 .join(t, F.col("target_type_id") == F.col("__tid"), "left_semi")
-    unknown = cells.join(known.select(*ORDER), list(ORDER), "left_anti")
-    winners, losers = first_wins(known, ["damage_type_id", "target_type_id"], "type_efficacy")
-    bad = check_not_null(winners, ["damage_factor"])
-    table = winners.filter(F.col("damage_factor").isNotNull()) \
-                   .select("damage_type_id", "target_type_id", "damage_factor")
-    rejects = lambda: _union([
-        rejects_of(unknown, "type_efficacy", "foreign_key:type", DROPPED),
-        losers,
-        rejects_of(bad, "type_efficacy", F.col("__rule"), SET_ASIDE),
-    ])
-    return Loaded("type_efficacy", table, rejects)
+
+    def rules(s: Sieve):
+        for end in ("damage_type_id", "target_type_id"):
+            s.known(end, types, outcome=DROPPED, null_passes=False)
+        s.first_wins(["damage_type_id", "target_type_id"])
+        s.not_null("damage_factor")
+        return "damage_type_id", "target_type_id", "damage_factor"
+
+    return Loaded("type_efficacy", cells, rules)
 
 
 # --- dex texts -------------------------------------------------------------------
@@ -342,24 +267,16 @@ def load_flavor_text(texts: DataFrame, species: DataFrame) -> Loaded:
     Other languages and unknown species are dropped silently; NULL texts are
     set aside; then the first remaining row per (species, version) wins.
     """
-    english = texts.filter(F.col("language_id") == ENGLISH)
-    other = texts.filter(~(F.col("language_id") == ENGLISH) | F.col("language_id").isNull())
-    known = english.join(species.select(F.col("id").alias("__sid")),
-                         F.col("species_id") == F.col("__sid"), "left_semi")
-    unknown = english.join(species.select(F.col("id").alias("__sid")),
-                           F.col("species_id") == F.col("__sid"), "left_anti")
-    bad = check_not_null(known, ["flavor_text"])
-    rest = known.filter(F.col("flavor_text").isNotNull()) \
-                .withColumn("flavor_text", flatten_breaks("flavor_text"))
-    winners, losers = first_wins(rest, ["species_id", "version_id"], "pokemon_flavor_text")
-    table = winners.select("species_id", "version_id", "flavor_text")
-    rejects = lambda: _union([
-        rejects_of(other, "pokemon_flavor_text", "language", DROPPED),
-        rejects_of(unknown, "pokemon_flavor_text", "foreign_key:species_id", DROPPED),
-        rejects_of(bad, "pokemon_flavor_text", F.col("__rule"), SET_ASIDE),
-        losers,
-    ])
-    return Loaded("pokemon_flavor_text", table, rejects)
+
+    def rules(s: Sieve):
+        s.reject(~F.col("language_id").eqNullSafe(F.lit(ENGLISH)), "language", DROPPED)
+        s.known("species_id", species, outcome=DROPPED, null_passes=False)
+        s.not_null("flavor_text")
+        s.first_wins(["species_id", "version_id"])
+        s.compute({"flavor_text": flatten_breaks("flavor_text")})
+        return "species_id", "version_id", "flavor_text"
+
+    return Loaded("pokemon_flavor_text", texts, rules)
 
 
 # --- evolution -------------------------------------------------------------------
@@ -402,45 +319,29 @@ def load_evolution(records: DataFrame, code_lists: DataFrame, species: DataFrame
     and winners naming an unknown species or move are set aside.
     """
     codes = codes or CodeLists(code_lists)
-    n = len(EVOLUTION_FIELDS)
-    cut, short = truncate_records(records, n)
-    named = cut.select("line", *ORDER, *[F.col("fields")[i].alias(f)
-                                         for i, f in enumerate(EVOLUTION_FIELDS)])
-    numeric = [f for f in EVOLUTION_FIELDS if f not in EVOLUTION_TEXT_FIELDS]
-    bad_any = None
-    for f in numeric:
-        dtype = "bigint" if f in EVOLUTION_BIGINT_FIELDS else "int"
-        cond = is_bad_integer(f, dtype)
-        bad_any = cond if bad_any is None else bad_any | cond
-    unparsable = named.filter(bad_any)
-    good = named.filter(~bad_any)
-    parsed = good.withColumns({
-        f: try_blank_to_int(f, "bigint" if f in EVOLUTION_BIGINT_FIELDS else "int")
-        for f in numeric})
-    parsed = parsed.withColumn("time_of_day", blank_to_null("time_of_day"))
-    ranked = rank_within_key(parsed, ["id"], [F.col("line")])
-    winners = ranked.filter("__rn = 1").drop("__rn")
-    losers = _Later(lambda: rejects_of(ranked.filter("__rn > 1"), "pokemon_evolution",
-                                       "primary_key", OVERWRITTEN))
-    out = _lookup(winners, "evolution_trigger_id",
-                  codes.labels("evolution_trigger", "evolution_trigger"), "evolution_trigger")
-    out = _lookup(out, "trigger_item_id", codes.labels("item", "trigger_item"), "trigger_item")
-    out = _lookup(out, "held_item_id", codes.labels("item", "held_item"), "held_item")
-    out = out.withColumns({"needs_overworld_rain": int_to_bool("needs_overworld_rain"),
-                           "turn_upside_down": int_to_bool("turn_upside_down")})
-    out, bad_evolved = split_foreign_key(out, "evolved_species_id", species, "id")
-    out, bad_trade = split_foreign_key(out, "trade_species_id", species, "id")
-    out, bad_move = split_foreign_key(out, "known_move_id", moves, "id")
-    table = out.select(*EVOLUTION_COLUMNS)
-    rejects = lambda: _union([
-        rejects_of(short, "pokemon_evolution", "field_count", SET_ASIDE),
-        rejects_of(unparsable, "pokemon_evolution", "not_integer", SET_ASIDE),
-        losers,
-        rejects_of(bad_evolved, "pokemon_evolution", "foreign_key:evolved_species_id", SET_ASIDE),
-        rejects_of(bad_trade, "pokemon_evolution", "foreign_key:trade_species_id", SET_ASIDE),
-        rejects_of(bad_move, "pokemon_evolution", "foreign_key:known_move_id", SET_ASIDE),
-    ])
-    return Loaded("pokemon_evolution", table, rejects)
+    kinds = {f: "bigint" if f in EVOLUTION_BIGINT_FIELDS else "int"
+             for f in EVOLUTION_FIELDS if f not in EVOLUTION_TEXT_FIELDS}
+
+    def rules(s: Sieve):
+        s.reject(F.size("fields") < len(EVOLUTION_FIELDS), "field_count")
+        # Fields beyond the known ones are never looked at.
+        s.compute({f: F.get("fields", F.lit(i)) for i, f in enumerate(EVOLUTION_FIELDS)})
+        s.reject(F.lit(False), "not_integer", SET_ASIDE,
+                 *[is_bad_integer(s.col(f), kind) for f, kind in kinds.items()])
+        s.compute({f: try_blank_to_int(s.col(f), kind) for f, kind in kinds.items()}
+                  | {"time_of_day": blank_to_null(s.col("time_of_day"))})
+        s.first_wins(["id"], ["line"])
+        for name, codes_of, label in (("evolution_trigger_id", "evolution_trigger", "evolution_trigger"),
+                                      ("trigger_item_id", "item", "trigger_item"),
+                                      ("held_item_id", "item", "held_item")):
+            s.lookup(name, codes.labels(codes_of), label)
+        s.compute({f: int_to_bool(s.col(f)) for f in ("needs_overworld_rain", "turn_upside_down")})
+        s.known("evolved_species_id", species)
+        s.known("trade_species_id", species)
+        s.known("known_move_id", moves)
+        return EVOLUTION_COLUMNS
+
+    return Loaded("pokemon_evolution", records, rules)
 
 
 # --- learnsets -------------------------------------------------------------------
@@ -449,42 +350,39 @@ LEARNSET_KEY = ("pokemon_id", "version_group_id", "move_id", "learn_method")
 LEARNSET_COLUMNS = ("pokemon_id", "version_group_id", "move_id", "learn_method", "level")
 
 
-def clean_learnset_rows(feed: DataFrame, codes: CodeLists, forms: DataFrame,
-                        moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feed rows with a labelled method, a curated form and a curated move, with
-    learn_method set and a NULL level made 0; plus the dropped rows.
-
-    The stored-order columns are kept so a later first-wins step can use them.
-    """
-    methods = codes.labels("move_method", "learn_method")
-    labelled = feed.join(methods, F.col("pokemon_move_method_id") == F.col("__learn_method_id"),
-                         "inner").drop("__learn_method_id") \
-                   .filter(F.col("learn_method").isNotNull())
+def _known_learnsets(s: Sieve, codes: CodeLists, forms: DataFrame, moves: DataFrame) -> None:
+    """Drop rows without a labelled method, a curated move and a curated form; a NULL level is 0."""
+    s.lookup("pokemon_move_method_id", codes.labels("move_method"), "learn_method")
+    s.reject(s.col("learn_method").isNull(), "foreign_key:pokemon_move_method_id", DROPPED)
     # Forms last: the first-row window then works on the forms' partitioning. On the
     # moves' partitioning one widely learnt move would fill a single task.
-    known = labelled.join(moves.select(F.col("id").alias("__mid")),
-                          F.col("move_id") == F.col("__mid"), "left_semi") \
-                    .join(forms.select(F.col("id").alias("__fid")),
-                          F.col("pokemon_id") == F.col("__fid"), "left_semi")
-    cleaned = known.withColumn("level", F.coalesce(F.col("level"), F.lit(0)))
-    dropped = feed.join(cleaned.select(*ORDER), list(ORDER), "left_anti")
-    return cleaned.select(*LEARNSET_COLUMNS, *ORDER), dropped
+    s.known("move_id", moves, outcome=DROPPED, null_passes=False)
+    s.known("pokemon_id", forms, outcome=DROPPED, null_passes=False)
+    s.compute({"level": F.coalesce(F.col("level"), F.lit(0))})
+
+
+def clean_learnset_rows(feed: DataFrame, codes: CodeLists, forms: DataFrame,
+                        moves: DataFrame) -> DataFrame:
+    """Feed rows with a labelled method, a curated form and a curated move, and their stored order,
+    so that a later step can choose the first per key."""
+    s = Sieve(feed, track=False)
+    _known_learnsets(s, codes, forms, moves)
+    return s.rows.select(*[s.col(c).alias(c) for c in LEARNSET_COLUMNS], *ORDER)
 
 
 def load_learnsets(feed: DataFrame, code_lists: DataFrame, forms: DataFrame, moves: DataFrame,
                    codes: CodeLists | None = None) -> Loaded:
     """Curated learnsets: the first kept feed row per (form, version group,
     move, method) in stored order. Rows with an unknown method, form or move
-    are dropped silently."""
+    are dropped."""
     codes = codes or CodeLists(code_lists)
-    cleaned, dropped = clean_learnset_rows(feed, codes, forms, moves)
-    winners, losers = first_wins(cleaned, list(LEARNSET_KEY), "pokemon_moves")
-    table = winners.select(*LEARNSET_COLUMNS)
-    rejects = lambda: _union([
-        rejects_of(dropped, "pokemon_moves", "foreign_key:method_form_move", DROPPED),
-        losers,
-    ])
-    return Loaded("pokemon_moves", table, rejects)
+
+    def rules(s: Sieve):
+        _known_learnsets(s, codes, forms, moves)
+        s.first_wins(LEARNSET_KEY)
+        return LEARNSET_COLUMNS
+
+    return Loaded("pokemon_moves", feed, rules)
 
 
 # --- sprites -----------------------------------------------------------------------
@@ -505,44 +403,62 @@ def sprite_pattern(root: str) -> str:
     return "^" + root.replace(".", r"\.") + r"(?:(shiny|back)/)?([0-9]+)\.png$"
 
 
+def latest_sprites(files: DataFrame, value: Column, root: str = SPRITE_ROOT) -> DataFrame:
+    """Per form id in the paths, ``value`` of the latest file of each kind; an empty file gives NULL.
+
+    Only ``value`` crosses the network, once per task and form.
+    """
+    parsed = files.select(*_image_path(root), "modification_time",
+                          F.when(F.length("content") > 0, value).alias("__value"))
+    aggs = []
+    for column, folder in SPRITE_KINDS.items():
+        is_kind = F.col("__folder") == folder
+        aggs.append(F.max_by("__value", F.when(is_kind, F.col("modification_time"))).alias(column))
+    return parsed.filter(F.col("__form").isNotNull()).groupBy("__form").agg(*aggs)
+
+
+def _image_path(root: str) -> tuple[Column, Column]:
+    """Form id and folder of a path; the id is NULL unless the path is exactly the one built from it."""
+    pattern = sprite_pattern(root)
+    kind = F.regexp_extract("path", pattern, 1)
+    folder = F.when(kind == "", "").otherwise(F.concat(kind, F.lit("/")))
+    form = F.regexp_extract("path", pattern, 2).try_cast("bigint")
+    # '007.png' is no form's image.
+    own = F.col("path") == F.concat(F.lit(root), folder, form.cast("string"), F.lit(".png"))
+    return F.when(own, form).alias("__form"), folder.alias("__folder")
+
+
+def stray_files(files: DataFrame, root: str = SPRITE_ROOT) -> DataFrame:
+    """Fetched files that are no form's image, as rejects of the sprite load."""
+    return files.select("path", *_image_path(root)).filter(F.col("__form").isNull()).select(
+        F.lit("pokemon_sprites").alias("table"), F.lit("path").alias("rule"),
+        F.lit(DROPPED).alias("outcome"), F.to_json(F.struct("path")).alias("record"))
+
+
+def forms_with_front(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) -> DataFrame:
+    """(pokemon_id, front_default) of every curated form, with true for an image instead of its bytes."""
+    return forms.select(F.col("id").alias("pokemon_id")).join(
+        latest_sprites(files, F.lit(True), root), F.col("pokemon_id") == F.col("__form"), "left") \
+        .select("pokemon_id", "front_default")
+
+
 def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) -> Loaded:
     """Curated sprites: one row per curated form with front, shiny and back bytes.
 
     Paths are parsed into (form id, kind); per kind the latest file counts,
     and an empty latest file gives NULL. Aggregating per form before the join
     moves each image across the network once. The artwork URL is built for
-    every form.
+    every form. ``stray_files`` lists the files of other paths.
     """
-    pattern = sprite_pattern(root)
-    tagged = files.select(
-        F.regexp_extract("path", pattern, 1).alias("__kind"),
-        F.regexp_extract("path", pattern, 2).alias("__id_text"),
-        "path", "modification_time", "content")
-    # Only the path built from the id itself names its image: '007.png' is no form's.
-    form = F.col("__id_text").try_cast("bigint")
-    folder = F.when(F.col("__kind") == "", "").otherwise(F.concat("__kind", F.lit("/")))
-    own = F.coalesce(F.col("path") == F.concat(F.lit(root), folder, form.cast("string"),
-                                               F.lit(".png")), F.lit(False))
-    sprites = tagged.filter(own).withColumn("__form", form)
-    ignored = tagged.filter(~own)
-    aggs = []
-    for column, sub in SPRITE_KINDS.items():
-        kind = sub.rstrip("/")
-        is_kind = F.col("__kind") == kind
-        latest = F.max_by(F.when(is_kind, F.col("content")),
-                          F.when(is_kind, F.col("modification_time")))
-        aggs.append(latest.alias(column))
-    per_form = sprites.groupBy("__form").agg(*aggs)
-    per_form = per_form.withColumns({
-        c: F.when(F.length(F.col(c)) > 0, F.col(c)) for c in SPRITE_KINDS})
-    out = forms.select(F.col("id").alias("pokemon_id")).join(
-        per_form, F.col("pokemon_id") == F.col("__form"), "left").drop("__form")
-    out = out.withColumn("official_artwork_url",
-                         F.concat(F.lit(root + "other/official-artwork/"),
-                                  F.col("pokemon_id").cast("string"), F.lit(".png")))
-    table = out.select("pokemon_id", *SPRITE_KINDS, "official_artwork_url")
-    rejects = lambda: rejects_of(ignored, "pokemon_sprites", "path", DROPPED, ["path"])
-    return Loaded("pokemon_sprites", table, rejects)
+
+    def rules(s: Sieve):
+        s.rows = s.rows.join(latest_sprites(files, F.col("content"), root),
+                             F.col("pokemon_id") == F.col("__form"), "left")
+        s.compute({"official_artwork_url": F.concat(
+            F.lit(root + "other/official-artwork/"), F.col("pokemon_id").cast("string"), F.lit(".png"))})
+        return "pokemon_id", *SPRITE_KINDS, "official_artwork_url"
+
+    return Loaded("pokemon_sprites", forms.select(F.col("id").alias("pokemon_id")), rules)
 
 
 # --- abilities and egg groups ----------------------------------------------------
@@ -550,18 +466,15 @@ def load_sprites(files: DataFrame, forms: DataFrame, root: str = SPRITE_ROOT) ->
 def load_abilities(abilities: DataFrame, generations: DataFrame) -> Loaded:
     """Curated abilities: first row per id, boolean main-series flag; a NULL
     label or an unknown generation is set aside."""
-    winners, losers = first_wins(abilities, ["id"], "abilities")
-    bad_null = check_not_null(winners, ["identifier"])
-    named = winners.filter(F.col("identifier").isNotNull())
-    ok, bad_gen = split_foreign_key(named, "generation_id", generations, "id")
-    table = ok.select("id", "identifier", "generation_id",
-                      int_to_bool("is_main_series").alias("is_main_series"))
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_null, "abilities", F.col("__rule"), SET_ASIDE),
-        rejects_of(bad_gen, "abilities", "foreign_key:generation_id", SET_ASIDE),
-    ])
-    return Loaded("abilities", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.not_null("identifier")
+        s.known("generation_id", generations)
+        s.compute({"is_main_series": int_to_bool("is_main_series")})
+        return "id", "identifier", "generation_id", "is_main_series"
+
+    return Loaded("abilities", abilities, rules)
 
 
 def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame,
@@ -569,43 +482,30 @@ def load_form_abilities(rows: DataFrame, forms: DataFrame, abilities: DataFrame,
     """Curated form abilities: one ability per (form, slot), first row wins.
 
     A form or ability that is not curated stops a strict load (``LoadError``);
-    otherwise its row is set aside."""
-    winners, losers = first_wins(rows.filter(F.col("pokemon_id").isNotNull()
-                                             & F.col("slot").isNotNull()),
-                                 ["pokemon_id", "slot"], "pokemon_abilities")
-    known, bad_form = split_foreign_key(winners, "pokemon_id", forms, "id")
-    known, bad_ability = split_foreign_key(known, "ability_id", abilities, "id")
-    # No ability at all is as unknown as one that is not in the list.
-    no_ability = known.filter(F.col("ability_id").isNull())
-    known = known.filter(F.col("ability_id").isNotNull())
-    if strict:
-        _stop_if_any(bad_form, "pokemon_abilities names an unknown form")
-        _stop_if_any(bad_ability.unionByName(no_ability), "pokemon_abilities names an unknown ability")
-    table = known.select("pokemon_id", "slot", "ability_id",
-                         int_to_bool("is_hidden").alias("is_hidden"))
-    rejects = lambda: _union([
-        losers,
-        rejects_of(bad_form, "pokemon_abilities", "foreign_key:pokemon_id", SET_ASIDE),
-        rejects_of(bad_ability, "pokemon_abilities", "foreign_key:ability_id", SET_ASIDE),
-        rejects_of(no_ability, "pokemon_abilities", "not_null:ability_id", SET_ASIDE),
-    ])
-    return Loaded("pokemon_abilities", table, rejects)
-
-
-def _stop_if_any(bad: DataFrame, message: str) -> None:
-    first = bad.limit(1).collect()
-    if first:
-        raise LoadError(f"{message}: {first[0].asDict()}")
+    otherwise its row is set aside. No ability at all is as unknown as one that is not in the list."""
+
+    def rules(s: Sieve):
+        s.not_null("pokemon_id", "slot")
+        s.first_wins(["pokemon_id", "slot"])
+        s.known("pokemon_id", forms)
+        s.known("ability_id", abilities, null_passes=False)
+        s.compute({"is_hidden": int_to_bool("is_hidden")})
+        return "pokemon_id", "slot", "ability_id", "is_hidden"
+
+    loaded = Loaded("pokemon_abilities", rows, rules)
+    return loaded.stop_if_set_aside("pokemon_abilities names an unknown form or ability",
+                                    "foreign_key:pokemon_id", "foreign_key:ability_id") if strict else loaded
 
 
 def load_egg_groups(groups: DataFrame) -> Loaded:
     """Curated egg groups: one (id, identifier) per id, first row wins."""
-    winners, losers = first_wins(groups, ["id"], "egg_groups")
-    bad_null = check_not_null(winners, ["identifier"])
-    table = winners.filter(F.col("identifier").isNotNull()).select("id", "identifier")
-    rejects = lambda: _union([losers, rejects_of(bad_null, "egg_groups", F.col("__rule"),
-                                                SET_ASIDE)])
-    return Loaded("egg_groups", table, rejects)
+
+    def rules(s: Sieve):
+        s.first_wins(["id"])
+        s.not_null("identifier")
+        return "id", "identifier"
+
+    return Loaded("egg_groups", groups, rules)
 
 
 def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFrame,
@@ -614,28 +514,27 @@ def load_species_egg_groups(rows: DataFrame, species: DataFrame, groups: DataFra
 
     Unknown species are dropped. An unknown egg group stops a strict load
     (``LoadError``); otherwise its row is set aside."""
-    sp = species.select(F.col("id").alias("__sid"))
-    known = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_semi") \
-                .filter(F.col("egg_group_id").isNotNull())
-    unknown = rows.join(sp, F.col("species_id") == F.col("__sid"), "left_anti")
-    good, bad_group = split_foreign_key(known, "egg_group_id", groups, "id")
-    if strict:
-        _stop_if_any(bad_group, "pokemon_egg_groups names an unknown egg group")
-    winners, losers = first_wins(good, ["species_id", "egg_group_id"], "pokemon_egg_groups")
-    table = winners.select("species_id", "egg_group_id")
-    rejects = lambda: _union([
-        rejects_of(unknown, "pokemon_egg_groups", "foreign_key:species_id", DROPPED),
-        rejects_of(bad_group, "pokemon_egg_groups", "foreign_key:egg_group_id", SET_ASIDE),
-        losers])
-    return Loaded("pokemon_egg_groups", table, rejects)
+
+    def rules(s: Sieve):
+        s.known("species_id", species, outcome=DROPPED, null_passes=False)
+        s.reject(F.col("egg_group_id").isNull(), "not_null:egg_group_id", DROPPED)
+        s.known("egg_group_id", groups)
+        s.first_wins(["species_id", "egg_group_id"])
+        return "species_id", "egg_group_id"
+
+    loaded = Loaded("pokemon_egg_groups", rows, rules)
+    return loaded.stop_if_set_aside("pokemon_egg_groups names an unknown egg group",
+                                    "foreign_key:egg_group_id") if strict else loaded
 
 
 def load_ability_prose(prose: DataFrame, abilities: DataFrame) -> Loaded:
     """Curated ability prose: the English short effect of each known ability;
     the long text is dropped."""
-    english = prose.filter(F.col("local_language_id") == ENGLISH)
-    known = english.join(abilities.select(F.col("id").alias("__aid")),
-                         F.col("ability_id") == F.col("__aid"), "left_semi")
-    winners, losers = first_wins(known, ["ability_id"], "ability_prose")
-    table = winners.select("ability_id", "short_effect")
-    return Loaded("ability_prose", table, losers.build)
+
+    def rules(s: Sieve):
+        s.reject(~F.col("local_language_id").eqNullSafe(F.lit(ENGLISH)), "language", DROPPED)
+        s.known("ability_id", abilities, outcome=DROPPED, null_passes=False)
+        s.first_wins(["ability_id"])
+        return "ability_id", "short_effect"
+
+    return Loaded("ability_prose", prose, rules)

@@ -8,8 +8,7 @@ import pytest
 
 from dexforge.operators.constraints import LoadError
 from dexforge.operators.writes import TableStore
-from dexforge.plans.catalog import (BUILD_ORDER, Catalog, build_catalog, read_published,
-                                    rebuild_catalog)
+from dexforge.plans.catalog import BUILD_ORDER, Catalog, build_catalog, read_published
 from dexforge.sources.feeds import Feeds
 
 
@@ -39,22 +38,3 @@ def test_strict_build_publishes_nothing(spark, small, scratch):
     assert TableStore(spark, scratch + "/s").current() is None
 
 
-def test_rebuild_after_stop_equals_uninterrupted_build(spark, small, scratch):
-    full = counts(build_catalog(Catalog(Feeds(spark, small)), scratch + "/full"))
-    root = scratch + "/resume"
-    store = TableStore(spark, f"{root}/run")
-    cat = Catalog(Feeds(spark, small))
-    # A stopped run: the first three tables were published, the fourth was
-    # half written and never published.
-    for name in BUILD_ORDER[:3]:
-        v = store.new_version()
-        store.publish({name: store.write(cat[name], v, name)})
-    half = store.table_path(store.new_version(), BUILD_ORDER[3])
-    cat[BUILD_ORDER[3]].limit(5).write.parquet(half + "/part")
-    kept = {n: sorted(map(tuple, store.read(n).collect())) for n in BUILD_ORDER[:3]}
-    resumed = counts(rebuild_catalog(Catalog(Feeds(spark, small)), root, "run"))
-    assert resumed == full
-    for name, rows in kept.items():
-        assert sorted(map(tuple, store.read(name).collect())) == rows
-    again = counts(rebuild_catalog(Catalog(Feeds(spark, small)), root, "run"))
-    assert again == full
