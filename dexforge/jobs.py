@@ -126,6 +126,21 @@ def resume_build(spark, feed_dir, out_root: str, run_id: str):
     return catalogs.build_catalog(_catalog(spark, feed_dir), out_root, run_id=run_id, keep_published=True)
 
 
+def catalog_from_csv(spark, csv_dir, sprite_files: DataFrame, out_root: str):
+    """Load all seventeen tables from CSV feeds and fetched images, and publish them together."""
+    from dexforge.sources.csv import CsvFeeds
+    configure(spark)
+    feeds = CsvFeeds(spark, csv_dir, new_work_dir(spark, "csv-feeds"), {"sprite_files": sprite_files})
+    return catalogs.build_catalog(Catalog(feeds), out_root, tables=catalogs.ALL_TABLES)
+
+
+def refresh_catalog(spark, out_root: str, release: dict[str, DataFrame]):
+    """Replace the published catalogue by a newer release, log the changes and count them."""
+    from dexforge.operators.releases import publish_release
+    from dexforge.operators.writes import TableStore
+    return publish_release(TableStore(spark, out_root), release, catalogs.TABLE_KEYS)
+
+
 # --- overview and published queries --------------------------------------------
 
 def overview(spark, feed_dir):
