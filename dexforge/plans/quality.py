@@ -9,6 +9,7 @@ row in the join instead of all its repeats.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dexforge.functions.columns import blank_to_int
 from dexforge.operators.constraints import union_rejects
-from dexforge.sources.feeds import ORDER
+from dexforge.sources.feeds import FEED_NAMES, ORDER
 
 # Feed columns that the curated tables declare NOT NULL (or key).
 REQUIRED_COLUMNS = {
@@ -45,11 +46,6 @@ REFERENCES = (
     ("pokemon_moves", "pokemon_move_method_id", "code_lists", "id", "move_method"),
 )
 
-# Feeds profiled by default by ``null_profile``.
-PROFILED_FEEDS = ("code_lists", "type_efficacy", "pokemon_species", "pokemon", "pokemon_stats",
-                  "pokemon_types", "moves", "pokemon_moves", "flavor_texts", "evolution_records")
-
-
 def stat_key_violations(stats: DataFrame) -> DataFrame:
     """(form, stat) pairs on more than one row; NULL stat ids form their own pair.
 
@@ -78,28 +74,32 @@ def required_field_violations(feeds: Mapping[str, DataFrame],
     return union_rejects(parts)
 
 
-def _parent_values(feeds: Mapping[str, DataFrame], parent: str, key: str,
-                   code: str | None) -> DataFrame:
-    df = feeds[parent]
-    if code:
-        df = df.filter(F.col("list") == code)
-    return df.select(F.col(key).alias("__pk")).distinct().withColumn("__hit", F.lit(True))
-
-
 def orphan_references(feeds: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Per reference: non-NULL child rows and those naming no parent value."""
-    parts = []
+    """Per reference: non-NULL child rows and those naming no parent value.
+
+    All references of a feed are counted in one scan of it, by value, and all of them are
+    looked up in one join. A parent feed is scanned once for all references to it.
+    """
+    children, parents = defaultdict(list), defaultdict(list)
     for child, col, parent, key, code in references:
-        values = feeds[child].filter(F.col(col).isNotNull()) \
-                             .groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-        joined = values.join(_parent_values(feeds, parent, key, code),
-                             F.col("__v") == F.col("__pk"), "left")
-        parts.append(joined.agg(
-            F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0))
-             .cast("bigint").alias("orphans"),
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("checked"))
-            .select(F.lit(f"{child}.{col}").alias("reference"), "orphans", "checked"))
-    return union_rejects(parts)
+        children[child].append(col)
+        parents[parent, key, code].append(f"{child}.{col}")
+    values = union_rejects([
+        feeds[child].select(F.explode(F.array(*[F.struct(F.lit(f"{child}.{c}").alias("reference"), F.col(c).cast("bigint").alias("v"))
+                                                for c in cols])).alias("r")).select("r.*")
+        for child, cols in children.items()])
+    counted = values.filter("v IS NOT NULL").groupBy("reference", "v").agg(F.count(F.lit(1)).alias("n"))
+    known = union_rejects([
+        (feeds[parent].filter(F.col("list") == code) if code else feeds[parent])
+        .select(F.col(key).alias("v")).distinct()
+        .select(F.explode(F.array(*map(F.lit, names))).alias("reference"), "v", F.lit(True).alias("hit"))
+        for (parent, key, code), names in parents.items()])
+    joined = counted.join(known, ["reference", "v"], "left")
+    # References without any value still get their row.
+    every = feeds["code_lists"].sparkSession.createDataFrame([(f"{r[0]}.{r[1]}", 0) for r in references], "reference string, n bigint")
+    return joined.unionByName(every.withColumn("hit", F.lit(True)), allowMissingColumns=True).groupBy("reference").agg(
+        F.sum(F.when(F.col("hit").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("orphans"),
+        F.sum("n").cast("bigint").alias("checked"))
 
 
 def species_parent_orphans(species: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def domain_violations(stats: DataFrame, slots: DataFrame) -> DataFrame:
     return s.unionByName(t)
 
 
-def null_profile(feeds: Mapping[str, DataFrame], tables: Sequence[str] = PROFILED_FEEDS
+def null_profile(feeds: Mapping[str, DataFrame], tables: Sequence[str] = FEED_NAMES
                  ) -> DataFrame:
     """Per (feed, column): rows, NULLs and exact '' values (text columns only).
 
@@ -148,10 +148,3 @@ def null_profile(feeds: Mapping[str, DataFrame], tables: Sequence[str] = PROFILE
                     F.col("__rows").cast("bigint").alias("rows"),
                     F.col("nulls").cast("bigint"), F.col("blanks").cast("bigint")))
     return union_rejects(parts)
-
-
-def data_quality_report(rejects: DataFrame) -> DataFrame:
-    """Per (table, rule, outcome): how many feed rows a load dropped, set aside
-    or overwrote. ``rejects`` is the union of the loaders' rejects."""
-    return rejects.groupBy("table", "rule", "outcome") \
-                  .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
