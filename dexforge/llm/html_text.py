@@ -34,6 +34,12 @@ NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|spon
     |notices?|alerts?|gdpr|popup|modal|overlay|sidebar|side-?bar|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|toolbar
     |comments?|disqus|replies|responses|discussion|share|sharing|social|related|recommended|newsletter|subscribe|subscription
     |signup|login|pagination|pager|widget|skip)(?:$|[\s_-]|\d)""", re.I | re.X)
+# Of these words, those that may as well name a section of an article; inside one they need more evidence.
+UNSURE = frozenset("""alert alerts banner discussion login menu modal nav navigation notice notices overlay promotion promotions recommended
+    related replies responses share sharing signup skip social subscription toolbar""".split())
+FIELDS = frozenset("form input textarea select button".split())
+# Any other element ends an open head.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Closed by the next start tag of the same set, up to the given parents.
 IMPLIED = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
            "th": ("td", "th"), "option": ("option",)}
@@ -53,6 +59,7 @@ class Lines(HTMLParser):
         self.parents: dict[int, int] = {}
         self.content: dict[int, bool] = {}
         self.holds: dict[int, bool] = {}
+        self.unsure: dict[int, bool] = {}  # parts of an article with a doubtful name; whether they have form fields
         self.parts: list[str] = []
         self.tags = self.linked = self.links = 0
 
@@ -63,6 +70,20 @@ class Lines(HTMLParser):
             self.lines.append((text, self.tags, self.linked, self.block(), top[3]))
         self.parts, self.tags, self.linked = [], 0, 0
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.stack.pop()
+
+    def furnished(self) -> set[int]:
+        """The doubtful parts that hold form fields, or of whose text a third or more is links."""
+        sizes = {number: [0, 0] for number in self.unsure}
+        for text, _, linked, at, _ in self.lines:
+            for e in self.around(at):
+                if e in sizes:
+                    sizes[e][0] += len(text)
+                    sizes[e][1] += linked
+        return {e for e, (size, linked) in sizes.items() if self.unsure[e] or 3 * linked >= size}
+
     def block(self) -> int:
         return next((number for tag, number, *_ in reversed(self.stack) if tag in BLOCKS), 0)
 
@@ -73,6 +94,8 @@ class Lines(HTMLParser):
             at = self.parents[at]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_line()
             for closes in IMPLIED.get(tag, ("p",) if tag not in ("br",) else ()):
@@ -84,18 +107,25 @@ class Lines(HTMLParser):
                     if open_tag in BLOCKS:
                         break
         self.tags += 1
+        if tag in FIELDS:
+            self.unsure |= {number: True for _, number, *_ in self.stack if number in self.unsure}
         if tag in VOID:
             return
         hidden, furniture = (self.stack[-1][2], self.stack[-1][3]) if self.stack else (False, False)
         inside = any(self.content.get(number) for _, number, *_ in self.stack)
         found = dict(attrs)
-        named = tag not in ("html", "body", "article", "main") and bool(NAMES.search(f"{found.get('class') or ''} {found.get('id') or ''}"))
+        names = f"{found.get('class') or ''} {found.get('id') or ''}".lower()
+        named = tag not in ("html", "body", "article", "main") and bool(NAMES.search(names))
+        unsure = named and inside and tag in BLOCKS and all(m[0].strip(" _-0123456789") in UNSURE for m in NAMES.finditer(names))
+        named &= not unsure
         furniture |= tag in FURNITURE and not (tag == "header" and inside) or named or (found.get("role") or "").lower() in ROLES
         hidden |= tag in HIDDEN or "hidden" in found or (found.get("aria-hidden") or "").lower() == "true" or "display:none" in (found.get("style") or "").replace(" ", "").lower()
         self.elements += 1
         if tag in BLOCKS:
             self.parents[self.elements] = self.block()
             self.holds[self.elements] = tag in REGIONS
+        if unsure:
+            self.unsure[self.elements] = False
         self.content[self.elements] = tag in CONTENT or (found.get("role") or "") in ("main", "article")
         self.stack.append((tag, self.elements, hidden, furniture))
         self.links += tag == "a"
@@ -116,6 +146,8 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if self.stack and self.stack[-1][2]:
             return
         self.parts.append(data)
@@ -149,7 +181,8 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if not x[4]]
+    away = page.furnished() if page.unsure else set()
+    lines = [x for x in page.lines if not x[4] and away.isdisjoint(page.around(x[3]))]
     if not lines:
         return ""
     chosen = [line for line, good in zip(lines, dense(lines), strict=True) if good]
