@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,9 +45,8 @@ def terms(text: str | None) -> list[str]:
     """Distinct lexicon candidates of a text: beginnings of 4 to 8 letters, and whole words ending in '$'."""
     found = set()
     for word in set(WORD.findall(fold(text or ""))):
-        if len(word) <= 40:
-            found.add(word + "$")
-            found.update(word[:k] for k in range(4, min(len(word), 9)))
+        found.add(word + "$")
+        found.update(word[:k] for k in range(4, min(len(word), 9)))
     return list(found)
 
 
@@ -76,19 +74,20 @@ def count_terms(labelled: DataFrame, wanted=None) -> DataFrame:
     return summed.groupBy("term", "part", "toxic").agg(F.sum("n").alias("n"))
 
 
-def weights(counts: pd.DataFrame, totals: pd.DataFrame, least: float = 1.5) -> dict[str, float]:
-    """Log-odds of the terms that mark toxic texts, of `least` or more.
+def weighted(counts: DataFrame, totals: dict[tuple[int, int], int], parts: tuple[int, ...], least: float = 1.5) -> dict[str, float]:
+    """Log-odds of the terms that mark toxic texts of some parts, of `least` or more.
 
     Both counts are first moved a standard deviation towards no effect, so rare terms weigh less.
+    Spark weighs the terms; only the lexicon comes back.
     """
-    docs = totals.groupby("toxic").n.sum()
-    if not {0, 1} <= set(docs.index):
+    docs = [sum(totals.get((part, toxic), 0) for part in parts) for toxic in (0, 1)]
+    if not all(docs):
         return {}
-    seen = counts.groupby(["term", "toxic"]).n.sum().unstack(fill_value=0).reindex(columns=[0, 1], fill_value=0)
-    seen = seen[seen[1] >= 2]
-    bad, good = seen[1], seen[0]
-    weight = np.log((bad - np.sqrt(bad)) / docs[1]) - np.log((good + np.sqrt(good) + 1) / docs[0])
-    return weight[weight >= least].to_dict()
+    seen = lambda toxic: F.coalesce(F.sum(F.when(F.col("toxic") == toxic, F.col("n"))), F.lit(0)).cast("double")
+    terms = counts.where(F.col("part").isin(*parts)).groupBy("term").agg(seen(1).alias("bad"), seen(0).alias("good")).where("bad >= 2")
+    weight = F.ln((F.col("bad") - F.sqrt("bad")) / docs[1]) - F.ln((F.col("good") + F.sqrt("good") + 1) / docs[0])
+    found = terms.select("term", weight.alias("weight")).where(F.col("weight") >= least).toArrow()
+    return dict(zip(found["term"].to_pylist(), found["weight"].to_pylist(), strict=True))
 
 
 class Matcher:
@@ -152,23 +151,24 @@ def weigh(text: Column, lexicon, exceptions: tuple[str, ...] = EXCEPTIONS) -> Co
     return features(text)
 
 
-def fit(labelled: DataFrame, candidates: int = 50_000) -> tuple[dict[str, float], list[float]]:
+def fit(labelled: DataFrame) -> tuple[dict[str, float], list[float]]:
     """Learn the lexicon and calibrate the score; `labelled` has text, toxic (0 or 1) and part (0 or 1).
 
     The calibration sees part 1 through a lexicon of part 0 alone, as new texts are seen; the returned
-    lexicon is of both parts. Lexicon terms come from the `candidates` terms that most toxic documents
-    hold, which bounds what reaches the driver. Equal texts count once. Without both kinds of label the
-    lexicon is empty and every text scores low.
+    lexicon is of both parts. Its terms are held by two toxic documents at least, so its size is bounded
+    by that of the labelled sample. Equal texts count once. Without both kinds of label the lexicon is
+    empty and every text scores low.
     """
     spark = labelled.sparkSession
     once = labelled.select("text", F.col("part").cast("int"), F.col("toxic").cast("int")).dropna().dropDuplicates(["text"]).checkpoint()
-    totals = once.groupBy("part", "toxic").agg(F.count("*").alias("n")).toPandas()
-    common = count_terms(once.where("toxic = 1")).groupBy("term").agg(F.sum("n").alias("n")).where("n >= 2").orderBy(F.desc("n"), "term").limit(candidates)
-    wanted = spark.sparkContext.broadcast(frozenset(r.term for r in common.collect()))
-    counts = count_terms(once, wanted).toPandas()
-    trial = weights(counts[counts.part == 0], totals[totals.part == 0])
-    lexicon = weights(counts, totals)
-    if not trial or set(totals[totals.part == 1].toxic) != {0, 1}:
+    totals = {(r.part, r.toxic): r.n for r in once.groupBy("part", "toxic").agg(F.count("*").alias("n")).collect()}
+    common = count_terms(once.where("toxic = 1")).groupBy("term").agg(F.sum("n").alias("n")).where("n >= 2").select("term").toArrow()
+    wanted = spark.sparkContext.broadcast(frozenset(common["term"].to_pylist()))
+    counts = count_terms(once, wanted).checkpoint()
+    wanted.destroy()
+    trial = weighted(counts, totals, (0,))
+    lexicon = weighted(counts, totals, (0, 1))
+    if not trial or not totals.get((1, 0)) or not totals.get((1, 1)):
         return lexicon, [-4.0, 1.0, 1.0, 0.0]
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
@@ -176,6 +176,7 @@ def fit(labelled: DataFrame, candidates: int = 50_000) -> tuple[dict[str, float]
     shared = spark.sparkContext.broadcast(tuple(sorted(trial.items())))
     rows = once.where("part = 1").select(array_to_vector(weigh(F.col("text"), shared)).alias("features"), F.col("toxic").cast("double").alias("label"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(rows)
+    shared.destroy()
     return lexicon, [float(model.intercept), *map(float, model.coefficients)]
 
 
