@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 KEY = ["_id", "_hash"]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """This name, with underscores before it until no column of the table is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The columns _key (the id as it is), _id, _hash and _text. Equal rows have equal keys."""
     kind = docs.schema[key].dataType
@@ -16,16 +24,17 @@ def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(*picked)
 
 
-def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, bool]:
-    """Add the column _row, one number for each distinct pair of id and text; also tell if all ids were unique.
+def numbered(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, str, bool]:
+    """Add a column with one number for each distinct pair of id and text; also tell its name and if all ids were unique.
 
     The number is the id. A NULL id, and all but one text of a repeated id, get a number from 2^62 on,
     made of a hash; real ids must be smaller.
     """
-    own = F.col(key).cast("long")
-    if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
-        return docs.withColumn("_row", own), True
-    hashed = docs.withColumn("_hash", F.xxhash64(key, text))
-    first = hashed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_hash").alias("_first"))
-    made = F.shiftrightunsigned("_hash", 2) + F.lit(2**62)
-    return hashed.join(first, key, "left").withColumn("_row", F.when(F.col("_hash") == F.col("_first"), own).otherwise(made)).drop("_hash", "_first"), False
+    own, row = F.col(key).cast("long"), free_name(docs, "row")
+    if docs.groupBy(F.col(key).alias("k")).agg(F.count("*").alias("n")).where("k is null or n > 1").isEmpty():
+        return docs.withColumn(row, own), row, True
+    hashed = docs.withColumn(row, F.xxhash64(key, text))
+    first = hashed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(F.min(row).alias("__first"))
+    made = F.shiftrightunsigned(row, 2) + F.lit(2**62)
+    joined = hashed.join(first, F.col(key) == F.col("__key"), "left")
+    return joined.withColumn(row, F.when(F.col(row) == F.col("__first"), own).otherwise(made)).drop("__key", "__first"), row, False

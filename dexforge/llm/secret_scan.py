@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dexforge.llm.keys import free_name
 from dexforge.llm.rolling import text_bytes
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -120,14 +123,20 @@ def scan_batch(texts: pa.Array, allowed: re.Pattern) -> list[list[tuple[int, int
     digits = np.concatenate([[0], np.cumsum(DIGIT[data])])
     long = (ends - starts >= WINDOW) & (digits[ends] > digits[starts])
     starts, ends = starts[long], ends[long]
-    for doc, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends, strict=True):
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    doc, known, reach = -1, [], []
+    for own, start, end in zip((np.searchsorted(offsets, starts, "right") - 1).tolist(), starts.tolist(), ends.tolist(), strict=True):
+        if own != doc:
+            # Known spans in order, and how far those up to each one reach.
+            doc, known = own, list(found[own])
+            reach = list(accumulate((b for _, _, b in known), max))
         word = data[start:end].tobytes().decode()
         random = random_looking(word, allowed)
-        if not random and not found[doc]:
+        if not random and not known:
             continue
-        before = data[offsets[doc] : start]
-        at = int(np.count_nonzero((before & 0xC0) != 0x80))
-        covered = [(a - at, b - at) for a, _, b in found[doc] if a < at + len(word) and at < b]
+        at = int(points[start] - points[offsets[doc]])
+        near = known[bisect_right(reach, at) : bisect_left(known, (at + len(word),))]
+        covered = [(a - at, b - at) for a, _, b in near if at < b]
         parts = left_over(word, covered, allowed) if covered else [(0, len(word))] if random else []
         found[doc] += [(at + a, 3, at + b) for a, b in parts]
     return [sorted(x) for x in found]
@@ -163,12 +172,13 @@ def scan(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED
 
 def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Replace every secret of a text by `mask`; secrets that overlap or touch become one. NULL stays NULL."""
-    found = scan(docs, text, allowed, "_secrets")
+    spans = free_name(docs, "secrets")
+    found = scan(docs, text, allowed, spans)
     t = F.col(text)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
     # Spans come in order; text before each is kept unless an earlier span covers it.
-    masked = F.aggregate("_secrets", start, lambda a, s: F.struct(
+    masked = F.aggregate(spans, start, lambda a, s: F.struct(
         F.when((s["start"] > a["end"]) | (a["end"] == 0), F.concat(a["text"], F.substring(t, a["end"] + 1, F.greatest(s["start"] - a["end"], F.lit(0))), F.lit(mask))).otherwise(a["text"]).alias("text"),
         F.greatest(a["end"], s["end"]).alias("end")))
     rest = F.substring(t, masked["end"] + 1, F.length(t))
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, F.concat(masked["text"], rest)).otherwise(t)).drop("_secrets")
+    return found.withColumn(text, F.when(F.size(spans) > 0, F.concat(masked["text"], rest)).otherwise(t)).drop(spans)
