@@ -443,25 +443,22 @@ def csv_truncate_evolution(spark, feed_dir):
 def fetch_feeds(spark, feed_dir):
     """Fetch every feed file and each curated form's three images.
 
-    The feed files are the Parquet feeds under ``feed_dir`` (a missing one
-    aborts); the images are fetched from the sprite mirror and count as
-    absent when they cannot be read. Returns (kind, key, url, length).
+    The feed files are the Parquet feeds under ``feed_dir``, each a file or a
+    folder of files (a missing one aborts); the images are fetched from the
+    sprite mirror and count as absent when they cannot be read. Returns
+    (kind, key, url, length), one row per file.
     """
-    from dexforge.sources.assets import fetch_optional, fetch_required
-    from dexforge.sources.feeds import FEED_NAMES
+    from dexforge.sources.assets import fetch_optional, fetch_required, file_manifest
     from dexforge.plans.loads import SPRITE_ROOT
     cat = _catalog(spark, feed_dir)
-    base = feed_dir if "://" in feed_dir else "file://" + feed_dir
-    manifest = spark.createDataFrame(
-        [(name, "feed", f"{base.rstrip('/')}/{name}.parquet") for name in FEED_NAMES],
-        "key string, kind string, url string")
-    feeds = fetch_required(manifest, concurrency=8)
+    manifest = file_manifest(spark, {name: cat.feeds.path(name) for name in cat.feeds})
+    feeds = fetch_required(manifest, concurrency=8).groupBy("kind", "key", "url") \
+        .agg(F.sum(F.length("content")).cast("bigint").alias("length"))
     images = fetch_optional(cat["pokemon"].select("id"), "id", {
         "front_default": SPRITE_ROOT + "{id}.png",
         "front_shiny": SPRITE_ROOT + "shiny/{id}.png",
         "back_default": SPRITE_ROOT + "back/{id}.png"}, concurrency=8)
-    return feeds.unionByName(images.select("key", "kind", "url", "content")) \
-        .select("kind", "key", "url", F.length("content").cast("bigint").alias("length"))
+    return feeds.unionByName(images.select("kind", "key", "url", F.length("content").cast("bigint").alias("length")))
 
 
 # --- guides ------------------------------------------------------------------------

@@ -15,21 +15,23 @@ import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexforge.operators.constraints import LoadError
 
 FETCH_SCHEMA = "key string, kind string, url string, content binary, error string"
+FETCH_ERRORS = (urllib.error.URLError, http.client.HTTPException, OSError, ValueError)
 
 
 def _fetch(url: str, timeout: float) -> tuple[bytes | None, str | None]:
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.read(), None
-    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
+    except FETCH_ERRORS as exc:
         return None, f"{type(exc).__name__}: {exc}"
 
 
@@ -54,18 +56,56 @@ def fetch_urls(manifest: DataFrame, concurrency: int = 32, timeout: float = 30.0
     return m.mapInPandas(_fetcher(timeout), FETCH_SCHEMA)
 
 
-def fetch_required(manifest: DataFrame, concurrency: int = 32, timeout: float = 30.0
-                   ) -> DataFrame:
-    """Fetch all files of a manifest (S5); any failure aborts with ``LoadError``.
+def file_manifest(spark: SparkSession, folders: Mapping[str, str], kind: str = "feed") -> DataFrame:
+    """(key, kind, url) of every data file of some named paths, each a file or a folder of files.
 
-    The result is checkpointed, so the files are fetched exactly once by the
-    check and the caller reads the stored copy.
+    Spark lists the files without opening them and leaves out empty ones; a
+    missing path stops here.
     """
-    fetched = fetch_urls(manifest, concurrency, timeout).checkpoint()
+    files = []
+    for key, path in folders.items():
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        files.append(listed.select(F.lit(key).alias("key"), F.lit(kind).alias("kind"),
+                                   F.regexp_replace("path", "^file:/(?!/)", "file:///").alias("url")))
+    return reduce(DataFrame.unionByName, files)
+
+
+def _block_fetcher(timeout: float, block: int):
+    def blocks(row) -> Iterator[tuple]:
+        part = 0
+        try:
+            with urllib.request.urlopen(row.url or "", timeout=timeout) as resp:
+                while (data := resp.read(block)) or not part:
+                    yield row.key, row.kind, row.url, part, data, None
+                    part += 1
+        except FETCH_ERRORS as exc:
+            yield row.key, row.kind, row.url, part, None, f"{type(exc).__name__}: {exc}"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["key", "kind", "url", "part", "content", "error"]
+        for batch in batches:
+            for row in batch.itertuples():
+                for found in blocks(row):
+                    yield pd.DataFrame([found], columns=names)
+    return run
+
+
+def fetch_required(manifest: DataFrame, concurrency: int = 32, timeout: float = 30.0,
+                   block: int = 16 << 20) -> DataFrame:
+    """Fetch all files of a manifest; any failure aborts with ``LoadError``.
+
+    Returns (key, kind, url, part, content): a file comes as numbered parts of
+    at most ``block`` bytes, an empty one as one empty part, so a task holds one
+    part of a file whatever its size. The result is checkpointed, so the files
+    are fetched exactly once by the check and the caller reads the stored copy.
+    """
+    m = manifest.select(*[F.col(c).cast("string") for c in ("key", "kind", "url")]).repartition(concurrency)
+    fetched = m.mapInPandas(_block_fetcher(timeout, block),
+                            "key string, kind string, url string, part int, content binary, error string").checkpoint()
     failed = fetched.filter(F.col("error").isNotNull()).limit(1).collect()
     if failed:
         raise LoadError(f"feed fetch failed: {failed[0]['url']}: {failed[0]['error']}")
-    return fetched.select("key", "kind", "url", "content")
+    return fetched.drop("error")
 
 
 def expand_assets(keys: DataFrame, key: str, templates: Mapping[str, str]) -> DataFrame:

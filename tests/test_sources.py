@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dexforge.operators.constraints import LoadError
 from dexforge.operators.writes import TableStore, publish_batch
-from dexforge.sources.assets import attach_blobs, fetch_optional, fetch_required
+from dexforge.sources.assets import attach_blobs, fetch_optional, fetch_required, file_manifest
 from dexforge.sources.csv import read_csv_strict, repair_csv, write_csv
 from dexforge.sources.keylist import export_keys, read_keys
 
@@ -95,6 +95,24 @@ def test_fetch_required_aborts_on_missing_file(spark, scratch):
         fetch_required(manifest, concurrency=2)
 
 
+def test_folders_are_fetched_file_by_file_in_parts(spark, scratch):
+    os.makedirs(os.path.join(scratch, "feed", "day"))
+    texts = {"one.csv": "a;b\n1;2\n", "feed/part-0": "0123456789", "feed/day/part-1": "x", "feed/part-2": ""}
+    for name, text in texts.items():
+        write(os.path.join(scratch, name), text)
+    manifest = file_manifest(spark, {"one": scratch + "/one.csv", "many": scratch + "/feed"})
+    # Listings leave empty files out; named ones are fetched like any other.
+    empty = spark.createDataFrame([("many", "feed", f"file://{scratch}/feed/part-2")], manifest.schema)
+    parts = fetch_required(manifest.unionByName(empty), concurrency=3, block=4).collect()
+    assert max(len(r["content"]) for r in parts) == 4
+    got = {}
+    for r in sorted(parts, key=lambda r: r["part"]):
+        name = r["url"].removeprefix("file://" + scratch + "/")
+        assert r["key"] == ("one" if name == "one.csv" else "many")
+        got[name] = got.get(name, "") + bytes(r["content"]).decode()
+    assert got == texts
+
+
 def test_publish_is_atomic_and_keeps_old_version_on_failure(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     publish_batch(store, {"t": spark.createDataFrame([(1,)], "x int")})
