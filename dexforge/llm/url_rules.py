@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Rules that are sent to every task; longer lists meet the URLs in a shuffle.
+SENT_RULES = 100_000
 # Between the tokens of a URL's host and path, and of the rules alike.
 BREAKS = r"[./:-]"
 # Words that mark unwanted hosts, as a whole host label or a part of one between hyphens.
@@ -73,14 +75,16 @@ def judge(urls: DataFrame, rules: DataFrame, key: str, url: str = "url", otherwi
     seen = urls.select(F.col(key).alias("_key"), F.col(url).alias("_url")).withColumns({"_host": host(F.col("_url")), "_path": path(F.col("_url"))})
     seen = seen.withColumn("_place", F.concat("_host", "_path"))
     tokens = F.array_distinct(F.split(F.col("_place"), BREAKS))
-    wanted = rules.select(F.explode("tokens").alias("_token")).distinct()
+    # A short rule list goes to every task, so no task gets all URLs of a common token.
+    ready = F.broadcast if rules.count() <= SENT_RULES else lambda df: df
+    wanted = ready(rules.select(F.explode("tokens").alias("_token")).distinct())
     counts = seen.select(F.explode(tokens).alias("_token")).join(wanted, "_token", "left_semi").groupBy("_token").count()
     rare = (rules.withColumn("_token", F.explode("tokens")).join(counts, "_token", "left")
             .groupBy("rule", "action", "pattern", "tier", "weight")
             .agg(F.min_by("_token", F.struct(F.coalesce("count", F.lit(0)), "_token")).alias("_token")))
     fits = F.expr("_place rlike pattern")
     found = F.when(fits, F.struct("tier", "weight", (F.col("action") == "block").alias("block"), "rule", "action"))
-    best = (seen.withColumn("_token", F.explode(tokens)).join(rare, "_token", "left")
+    best = (seen.withColumn("_token", F.explode(tokens)).join(ready(rare), "_token", "left")
             .groupBy("_key", "_url").agg(F.first("_host").alias("host"), F.first("_path").alias("path"), F.max(found).alias("_best")))
     return best.select(F.col("_key").alias(key), F.col("_url").alias(url), "host", "path", F.col("_best.rule").alias("rule"),
                        F.coalesce("_best.action", F.lit(otherwise)).alias("verdict"))
