@@ -3,8 +3,8 @@
 Shards of text get a suffix array by prefix doubling (each round sorts only the groups that are still
 tied) and common prefixes by Kasai's rule that they shrink by at most one from a suffix to the next.
 Suffixes whose neighbours share a whole window mark repeats. Texts that can't share a window never meet;
-a group of texts too large for one shard is split, and the shards' sorted windows are merged by binary
-search.
+a group of texts too large for one shard is split. Each shard then settles what repeats inside it and
+lists each of its distinct windows once; the sorted lists are merged by binary search.
 """
 
 from __future__ import annotations
@@ -153,32 +153,40 @@ def _settle(length: int):
                 yield pa.RecordBatch.from_pandas(_ranges(grams, runs, start[good]).astype({"lo": "int32", "hi": "int32"}), preserve_index=False)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One sorted list of distinct windows per shard and range of window hashes."""
+        """Repeats inside a shard, as ranges, and one sorted list of its distinct windows per range of hashes."""
         for table in shards(batches):
             if not table.num_rows:
                 continue
             texts, parts = table["piece"].to_pylist(), table["parts"].to_numpy()
             piece, start, same = equal_windows(texts, length)
+            copies, grams, runs = (table[c].to_numpy()[piece] for c in ("copies", "gram", "run"))
+            places = np.bincount(same, copies).astype(np.int64)[same]
+            good = (places > 1) & (copies == 1)
+            if good.any():
+                ranges = _ranges(grams[good], runs[good], start[good])
+                yield pa.RecordBatch.from_arrays([pa.array(ranges[f.name], f.type) if f.name in ranges else pa.nulls(len(ranges), f.type) for f in lists], schema=lists)
+            one = np.unique(same, return_index=True)[1]
             sizes = np.array([len(p) for p in texts])
-            at = (sizes.cumsum() - sizes)[piece] + start
+            at = (sizes.cumsum() - sizes)[piece[one]] + start[one]
             hashes = Slices(letters()[np.frombuffer(b"".join(texts), np.uint8)])(at, at + length)
-            copies, grams, runs = table["copies"].to_numpy()[piece], table["gram"].to_numpy()[piece], table["run"].to_numpy()[piece]
-            bucket = (hashes % parts[piece].astype(np.uint64)).astype(np.int64)
+            places, grams, runs, start = places[one], grams[one], runs[one], start[one]
+            bucket = (hashes % parts[piece[one]].astype(np.uint64)).astype(np.int64)
             by = np.lexsort((hashes, bucket, grams))
-            cuts = np.flatnonzero(np.concatenate([[True], (grams[by][1:] != grams[by][:-1]) | (bucket[by][1:] != bucket[by][:-1])]))
-            rows = [(int(grams[b[0]]), int(bucket[b[0]]), *(x[b].astype(k).tobytes() for x, k in ((hashes, "u8"), (runs, "i8"), (start, "i4"), (copies, "i8"))))
-                    for b in np.split(by, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["gram", "bucket", "windows", "runs", "starts", "copies"])
+            cuts = np.flatnonzero((grams[by][1:] != grams[by][:-1]) | (bucket[by][1:] != bucket[by][:-1])) + 1
+            rows = [{"gram": int(grams[b[0]]), "bucket": int(bucket[b[0]]), "windows": hashes[b].astype("u8").tobytes(), "runs": runs[b].astype("i8").tobytes(),
+                     "starts": start[b].astype("i4").tobytes(), "places": places[b].astype("i8").tobytes()} for b in np.split(by, cuts)]
+            yield pa.RecordBatch.from_pylist(rows, lists)
+
+    lists = pa.schema([("gram", pa.int64()), ("run", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32()), ("bucket", pa.int64()),
+                       *((c, pa.binary()) for c in ("windows", "runs", "starts", "places"))])
 
     def merged(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Windows that stand once in their own shard, but also in another."""
         join = lambda c, k: np.frombuffer(b"".join(pdf[c]), k)
-        windows, runs, starts, copies = join("windows", "u8"), join("runs", "i8"), join("starts", "i4"), join("copies", "i8")
-        whole = np.argsort(windows, kind="stable")
-        total = np.concatenate([[0], copies[whole].cumsum()])
-        ordered = windows[whole]
-        # Where each shard's windows begin and end among all.
-        places = total[np.searchsorted(ordered, windows, "right")] - total[np.searchsorted(ordered, windows, "left")]
-        good = np.flatnonzero((places > 1) & (copies == 1))
+        windows, runs, starts, places = join("windows", "u8"), join("runs", "i8"), join("starts", "i4"), join("places", "i8")
+        ordered = np.sort(windows, kind="stable")
+        shards = np.searchsorted(ordered, windows, "right") - np.searchsorted(ordered, windows, "left")
+        good = np.flatnonzero((shards > 1) & (places == 1))
         good = good[np.lexsort((starts[good], runs[good]))]
         if not len(good):
             return pd.DataFrame({"gram": [], "run": [], "lo": [], "hi": []})
@@ -188,8 +196,10 @@ def _settle(length: int):
         dealt = pieces.withColumn("parts", F.ceil(F.col("kinds") / SHARD)).withColumn("part", F.pmod("run", "parts"))
         ready = lambda df: df.repartition("gram", "part").sortWithinPartitions("gram", "part")
         small = ready(dealt.where("parts = 1")).mapInArrow(alone, result)
-        lists = ready(dealt.where("parts > 1")).mapInArrow(listed, "gram long, bucket long, windows binary, runs binary, starts binary, copies binary")
-        return small.unionByName(lists.groupBy("gram", "bucket").applyInPandas(merged, result))
+        large = written(ready(dealt.where("parts > 1")).mapInArrow(
+            listed, "gram long, run long, lo int, hi int, bucket long, windows binary, runs binary, starts binary, places binary"), "lists")
+        inside = large.where("windows IS NULL").select("gram", "run", "lo", "hi")
+        return small.unionByName(inside).unionByName(large.where("windows IS NOT NULL").groupBy("gram", "bucket").applyInPandas(merged, result))
 
     return settle
 

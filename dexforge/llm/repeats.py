@@ -22,6 +22,10 @@ from dexforge.llm.rolling import Slices, anchors, letters, text_bytes, word_span
 from dexforge.session import new_work_dir
 
 
+# A key with more than one in FREQUENT of all rows is dealt to several parts. There are fewer than FREQUENT such keys.
+FREQUENT = 1_000
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows of `length` items and the grams that group them; items are bytes or, with `words`, words."""
@@ -88,22 +92,44 @@ def repeated_windows(source: DataFrame, runs: DataFrame, settle: Callable[[DataF
     in another place: gram, run, lo, hi.
     """
     group = ["gram", "run", "n"]
-    again = runs.groupBy("gram").count().where("count > 1").select("gram")
-    shared = runs.join(again, "gram", "left_semi")
-    folder = new_work_dir(runs.sparkSession, "repeats")
+    spark = runs.sparkSession
+    folder = new_work_dir(spark, "repeats")
+    runs.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1").write.parquet(f"{folder}/grams")
+    again = spark.read.parquet(f"{folder}/grams")
+    total = runs.count()
+    grams = _frequent(again, ["gram"], "places", total)
     one = F.min(F.struct(*KEY, "at", "first", "last")).alias("one")
-    shared.groupBy(*group).agg(F.count("*").alias("copies"), one).write.parquet(f"{folder}/runs")
-    counted = runs.sparkSession.read.parquet(f"{folder}/runs")
+    shared = _dealt(runs, grams, ["gram"], "run").join(_everywhere(again, grams, ["gram"]), ["gram", "part"], "left_semi")
+    shared.groupBy("part", *group).agg(F.count("*").alias("copies"), one).write.parquet(f"{folder}/runs")
+    counted = spark.read.parquet(f"{folder}/runs")
     kinds = counted.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    open_runs = counted.join(kinds, "gram").select(F.col("one._id"), F.col("one._hash"), F.struct(*group, "copies", "kinds", "one.first", "one.last").alias("r"))
+    open_runs = counted.join(_everywhere(kinds, grams, ["gram"]), ["gram", "part"]).select(F.col("one._id"), F.col("one._hash"), F.struct(*group, "copies", "kinds", "one.first", "one.last").alias("r"))
     wanted = open_runs.groupBy(*KEY).agg(F.collect_list("r").alias("rs"))
     _pieces(source.join(wanted, KEY)).write.parquet(f"{folder}/pieces")
-    settled = settle(runs.sparkSession.read.parquet(f"{folder}/pieces"))
+    settled = settle(spark.read.parquet(f"{folder}/pieces"))
     whole = counted.where("copies > 1").select("gram", "run", F.lit(0).alias("lo"), (F.col("n") - 1).alias("hi"))
-    spans = runs.join(whole.unionByName(settled), ["gram", "run"]).select(*KEY, F.struct((F.col("at") + F.col("lo")).alias("lo"), (F.col("at") + F.col("hi")).alias("hi")).alias("s"))
+    same = _frequent(counted, ["gram", "run"], "copies", total)
+    found = _everywhere(whole.unionByName(settled), same, ["gram", "run"])
+    spans = _dealt(runs, same, ["gram", "run"], *KEY, "at").join(found, ["gram", "run", "part"]).select(*KEY, F.struct((F.col("at") + F.col("lo")).alias("lo"), (F.col("at") + F.col("hi")).alias("hi")).alias("s"))
     return spans.groupBy(*KEY).agg(F.collect_list("s").alias("_spans"))
 
 
+def _frequent(counts: DataFrame, key: list[str], count: str, total: int) -> DataFrame:
+    """Keys with a large share of `total` rows, and the number of parts to deal each to; fewer than FREQUENT rows."""
+    return counts.where(F.col(count) > total // FREQUENT).select(*key, F.ceil(F.col(count) * FREQUENT / max(1, total)).alias("parts"))
+
+
+def _dealt(rows: DataFrame, frequent: DataFrame, key: list[str], *by: str) -> DataFrame:
+    """Deal the rows of frequent keys to parts by the columns `by`; all others are in part 0."""
+    return rows.join(F.broadcast(frequent), key, "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64(*by), "parts"), F.lit(0))).drop("parts")
+
+
+def _everywhere(rows: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
+    """Repeat each row for every part that its key is dealt to."""
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    return rows.join(F.broadcast(frequent), key, "left").withColumn("part", F.explode(parts)).drop("parts")
+
+
 def _pieces(rows: DataFrame) -> DataFrame:
     """The text of each wanted run."""
     parts = rows.select(F.col("_text").cast("binary").alias("t"), "rs")
