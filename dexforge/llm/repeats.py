@@ -99,11 +99,11 @@ def repeated_windows(source: DataFrame, runs: DataFrame, settle: Callable[[DataF
     total = runs.count()
     grams = _frequent(again, ["gram"], "places", total)
     one = F.min(F.struct(*KEY, "at", "first", "last")).alias("one")
-    shared = _dealt(runs, grams, ["gram"], "run").join(_everywhere(again, grams, ["gram"]), ["gram", "part"], "left_semi")
-    shared.groupBy("part", *group).agg(F.count("*").alias("copies"), one).write.parquet(f"{folder}/runs")
+    shared = _dealt(runs, grams, ["gram"], *KEY, "at").join(_everywhere(again, grams, ["gram"]), ["gram", "part"], "left_semi")
+    shared.groupBy(*group).agg(F.count("*").alias("copies"), one).write.parquet(f"{folder}/runs")
     counted = spark.read.parquet(f"{folder}/runs")
     kinds = counted.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    open_runs = counted.join(_everywhere(kinds, grams, ["gram"]), ["gram", "part"]).select(F.col("one._id"), F.col("one._hash"), F.struct(*group, "copies", "kinds", "one.first", "one.last").alias("r"))
+    open_runs = _dealt(counted, grams, ["gram"], "run").join(_everywhere(kinds, grams, ["gram"]), ["gram", "part"]).select(F.col("one._id"), F.col("one._hash"), F.struct(*group, "copies", "kinds", "one.first", "one.last").alias("r"))
     wanted = open_runs.groupBy(*KEY).agg(F.collect_list("r").alias("rs"))
     _pieces(source.join(wanted, KEY)).write.parquet(f"{folder}/pieces")
     settled = settle(spark.read.parquet(f"{folder}/pieces"))
