@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from dexforge.operators import sieve
 from dexforge.operators.constraints import LoadError
 from dexforge.plans import loads
 from feeds import feed
@@ -175,3 +176,16 @@ def test_species_egg_groups_drop_unknown_species_and_stop_on_unknown_group(spark
     bad = feed(spark, "pokemon_egg_groups", [(1, 5)])
     with pytest.raises(LoadError):
         loads.load_species_egg_groups(bad, species, groups)
+
+
+def test_first_learnset_rows_of_a_large_feed_are_found_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "TASK_ROWS", 10)
+    cl = code_lists(spark)
+    ids = spark.range(1, 101)
+    rows = ids.selectExpr("id AS pokemon_id", "7L AS version_group_id", "1L AS move_id", "1L AS pokemon_move_method_id")
+    # The later file has smaller row numbers; its levels lose.
+    late = rows.selectExpr("*", "99 AS level", "'b' AS _src_file", "0L AS _src_row")
+    early = rows.selectExpr("*", "CAST(IF(pokemon_id = 1, NULL, pokemon_id) AS int) AS level", "'a' AS _src_file", "pokemon_id AS _src_row")
+    table = loads.load_learnsets(late.unionByName(early), cl, ids, spark.range(1, 2)).table
+    assert sorted((r.pokemon_id, r.level) for r in table.collect()) == [(i, i if i > 1 else 0) for i in range(1, 101)]
+    assert table.rdd.getNumPartitions() == 21  # 200 rows, 10 a task
