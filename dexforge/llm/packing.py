@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, _parse_datatype_string
 
 from dexforge.llm.repeats import slices
 
@@ -26,10 +27,12 @@ LENGTH = 2048
 REMEMBERED = 1_000_000
 # What may follow a word of letters without changing its ids.
 MARKS = ["", ".", ","]
-# Bytes of text tokenised together.
-SLICE = 8_000_000
-# Pieces packed together in memory; a larger partition is packed in several rounds.
-ROUND = 500_000
+# Bytes of text tokenised together; a task needs many times as much memory.
+SLICE = 1_000_000
+# Pieces packed together in memory, and their bytes; a larger partition is packed in several rounds.
+ROUND, ROUND_BYTES = 500_000, 64_000_000
+# Packed pieces returned together.
+RETURNED = 5_000
 
 
 def default_tokenizer() -> str:
@@ -162,8 +165,7 @@ def token_pieces(docs: DataFrame, key: str, text: str = "text", tokenizer: str |
                 kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), *(pa.array(c, k) for c, k in zip(columns[: 4 + ids], kinds[: 4 + ids], strict=True))], names=names)
-
-    from pyspark.sql.types import StructType, _parse_datatype_string
+            pa.default_memory_pool().release_unused()
 
     rest = _parse_datatype_string("piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids)
     return source.mapInArrow(run, StructType([keys, *rest.fields]))
@@ -216,32 +218,38 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, made
 
 
-def pack(pieces: DataFrame, order: list[str], length: int = LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, order: list[str], length: int = LENGTH, most: int = ROUND_BYTES) -> DataFrame:
     """Add sequence_id and offset to pieces that have a `length` column of 1 to `length`.
 
     `order` names columns that settle ties, so that a repeated run packs alike. Sequences have no gaps.
-    Each shuffle partition packs its own pieces; only its last few sequences stay partly empty.
+    Each shuffle partition packs its own pieces, about `most` bytes at a time; only the last few sequences
+    of each round stay partly empty.
     """
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType(pieces.schema.fields + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, held, rows = TaskContext.get().partitionId() << 40, [], 0
+        base, held, rows, size = TaskContext.get().partitionId() << 40, [], 0, 0
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal base
-            table = pa.Table.from_batches(held)
-            table = table.take(pc.sort_indices(table, [("length", "descending"), *((c, "ascending") for c in order)]))
-            bins, offsets, made = best_fit(table["length"].to_numpy(), length)
-            table = table.append_column("sequence_id", pa.array(bins + base)).append_column("offset", pa.array(offsets))
+            table = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
+            by = pc.sort_indices(table, [("length", "descending"), *((c, "ascending") for c in order)])
+            bins, offsets, made = best_fit(table["length"].take(by).to_numpy(), length)
+            # Rows are put in order part by part, so that token ids are not held twice.
+            for i in range(0, len(by), RETURNED):
+                part = table.take(by[i : i + RETURNED])
+                part = part.append_column("sequence_id", pa.array(bins[i : i + RETURNED] + base))
+                yield from part.append_column("offset", pa.array(offsets[i : i + RETURNED])).combine_chunks().to_batches()
             base += made
-            yield from table.to_batches(max_chunksize=10_000)
 
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows >= ROUND:
+            size += batch.nbytes
+            if rows >= ROUND or size >= most:
                 yield from packed()
-                held, rows = [], 0
+                rows = size = 0
         if rows:
             yield from packed()
 
