@@ -5,21 +5,19 @@ banding (locality-sensitive hashing): only sets that agree on a whole band
 of signature values meet in a join, and their exact Jaccard index is then
 computed from the sets themselves.
 
-``exact_knn`` finds the k nearest neighbours of every point exactly. Points
-are placed on a grid over their highest-variance coordinates. A first pass
-compares each point with the points of its neighbouring cells to get an
-upper bound r on its k-th neighbour distance (growing the cells for the few
-points that find fewer than k). A second pass compares each point with all
-points whose grid coordinates lie within r, which is a superset of its true
-k nearest neighbours, and keeps the best k. Every step is an equi-join on
-cell keys; no group ever holds all points.
+``exact_knn`` finds the k nearest neighbours of every point exactly. Space is
+cut into regions of a few thousand points, each handled by one task. A point
+is compared with its own region, which bounds its k-th neighbour distance, and
+then with the few other regions that lie within that bound. So the rows moved
+grow with the number of points, not with that of the pairs compared.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,16 +91,104 @@ def similar_sets(docs: DataFrame, group: str, item: str, word_set: str,
 
 # --- exact k nearest neighbours ---------------------------------------------------
 
-def _distance(a: Sequence[str], b: Sequence[str]) -> Column:
-    return F.sqrt(sum((F.col(x) - F.col(y)) * (F.col(x) - F.col(y)) for x, y in zip(a, b)))
+# Points of a region, sampled points per region that place the cuts, and the most of these.
+REGION, PER_REGION, SAMPLE = 4_000, 50, 100_000
+# Distances that a task computes at a time.
+COMPARED = 2_000_000
+
+
+class Regions:
+    """Space cut in two again and again, each time at the median of the widest coordinate of a sample."""
+
+    def __init__(self, sample: np.ndarray, n: int):
+        # By number of the part: the coordinate and value of its cut and its two halves, or the region's number.
+        self.cuts: list[tuple] = []
+        self.n = 0
+        self._cut(sample, n)
+
+    def _cut(self, sample: np.ndarray, n: int) -> int:
+        own = len(self.cuts)
+        self.cuts.append((self.n,))
+        spread = sample.var(axis=0) if len(sample) > 1 else np.zeros(1)
+        j = int(spread.argmax())
+        at = float(np.median(sample[:, j])) if n > 1 and spread[j] > 0 else 0.0
+        low = sample[:, j] <= at if n > 1 and spread[j] > 0 else np.ones(len(sample), bool)
+        if low.all() and n > 1 and spread[j] > 0:
+            low = sample[:, j] < at
+            at = float(sample[low, j].max())
+        if low.all():
+            self.n += 1
+        else:
+            self.cuts[own] = (j, at, self._cut(sample[low], n // 2), self._cut(sample[~low], n - n // 2))
+        return own
+
+    def home(self, x: np.ndarray) -> np.ndarray:
+        """The region of each point."""
+        found = np.zeros(len(x), np.int64)
+        parts = [(0, np.arange(len(x)))]
+        while parts:
+            part, rows = parts.pop()
+            if len(self.cuts[part]) == 1:
+                found[rows] = self.cuts[part][0]
+                continue
+            j, at, low, high = self.cuts[part]
+            left = x[rows, j] <= at
+            parts += [(low, rows[left]), (high, rows[~left])]
+        return found
+
+    def within(self, x: np.ndarray, bound: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Regions, each with the points whose distance to it is at most their bound."""
+        most = bound * bound * (1 + 1e-9)
+        parts = [(0, np.arange(len(x)), np.zeros_like(x))]
+        while parts:
+            part, rows, away = parts.pop()
+            if not len(rows):
+                continue
+            if len(self.cuts[part]) == 1:
+                yield self.cuts[part][0], rows
+                continue
+            j, at, *halves = self.cuts[part]
+            for half, gap in zip(halves, (x[rows, j] - at, at - x[rows, j]), strict=True):
+                far = away.copy()
+                far[:, j] = np.maximum(far[:, j], gap)
+                near = (far * far).sum(axis=1) <= most[rows]
+                parts.append((half, rows[near], far[near]))
+
+
+def _nearest(ids: np.ndarray, x: np.ndarray, other: np.ndarray, y: np.ndarray, k: int,
+             bound: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The k nearest others of each point, within its bound if given: row, id and distance, in order."""
+    xx, yy = (x * x).sum(axis=1), (y * y).sum(axis=1)
+    # Products tell roughly which pairs are near enough; their distances are then computed exactly.
+    slack = 1e-9 * (1 + xx.max(initial=0) + yy.max(initial=0))
+    step = max(1, COMPARED // max(1, len(y)))
+    for first in range(0, len(x), step):
+        rough = yy - 2 * (x[first : first + step] @ y.T) + xx[first : first + step, None]
+        if bound is not None:
+            most = bound[first : first + step] ** 2
+        elif len(y) > k:  # a point itself is among the others
+            most = np.partition(rough, k, axis=1)[:, k]
+        else:
+            most = np.full(len(rough), np.inf)
+        row, at = np.nonzero(rough <= most[:, None] + slack)
+        row += first
+        apart = ids[row] != other[at]
+        row, at = row[apart], at[apart]
+        distance = np.sqrt(sum((x[row, j] - y[at, j]) ** 2 for j in range(x.shape[1])))
+        by = np.lexsort((other[at], distance, row))
+        row, at, distance = row[by], at[by], distance[by]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield row[best], other[at[best]], distance[best]
 
 
 def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
-              grid_dims: int = 3, target_per_cell: float = 4.0) -> DataFrame:
+              region: int = REGION) -> DataFrame:
     """Exact k nearest neighbours (Euclidean, ties by neighbour id).
 
     Returns (id, rank, neighbour_id, distance) with rank 1..k; a point has
-    fewer rows only when fewer than k other points exist.
+    fewer rows only when fewer than k other points exist. Ids are unique
+    integers; points with a NULL take no part. ``region`` is about how many
+    points are compared in one group; it changes the work, not the result.
 
     Identical points are collapsed first: of each group of points with the
     same coordinates only the k + 1 lowest ids can ever be anybody's
@@ -111,93 +197,60 @@ def exact_knn(points: DataFrame, id_col: str, dims: Sequence[str], k: int = 5,
     ids of its group at distance 0. A coordinate shared by a large share of
     all points therefore never produces all pairs.
     """
-    dims = list(dims)
-    src = points.select(F.col(id_col).alias("__id"),
-                        *[F.col(d).cast("double").alias(f"__x{i}") for i, d in enumerate(dims)])
-    xs_all = [f"__x{i}" for i in range(len(dims))]
-    ranked = src.withColumn("__r", F.row_number().over(
-        Window.partitionBy(*xs_all).orderBy("__id")))
-    # The points are read by every pass below; materialise them once.
-    pts = ranked.filter(F.col("__r") <= k + 1).drop("__r").checkpoint()
-    crowd = ranked.filter(F.col("__r") > k + 1).select("__id", *xs_all)
-    lowest = pts.select(F.col("__id").alias("__nid"), *xs_all) \
-        .withColumn("__nr", F.row_number().over(Window.partitionBy(*xs_all).orderBy("__nid"))) \
-        .filter(F.col("__nr") <= k)
-    crowd_rows = crowd.join(lowest, xs_all).select(
-        F.col("__id").cast("bigint").alias("id"), F.col("__nr").cast("int").alias("rank"),
-        F.col("__nid").cast("bigint").alias("neighbour_id"), F.lit(0.0).alias("distance"))
     xs = [f"__x{i}" for i in range(len(dims))]
-    stats = pts.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.variance(x).alias(f"v{i}") for i, x in enumerate(xs)],
-                    *[F.min(x).alias(f"lo{i}") for i, x in enumerate(xs)],
-                    *[F.max(x).alias(f"hi{i}") for i, x in enumerate(xs)]).first()
-    n = stats["n"]
-    schema = "id bigint, rank int, neighbour_id bigint, distance double"
-    if n is None or n < 2:
-        return points.sparkSession.createDataFrame([], schema).unionByName(crowd_rows)
-    order = sorted(range(len(xs)), key=lambda i: -(stats[f"v{i}"] or 0.0))
-    g = [xs[i] for i in order[:min(grid_dims, len(xs))]]
-    spans = [max((stats[f"hi{i}"] or 0.0) - (stats[f"lo{i}"] or 0.0), 1e-9)
-             for i in order[:len(g)]]
-    volume = math.prod(spans)
-    width = max((volume * target_per_cell / n) ** (1.0 / len(g)), 1e-9)
-    max_span = max(spans)
-
-    def cells(df: DataFrame, w: float, prefix: str, side: str = "") -> DataFrame:
-        return df.withColumns({f"{prefix}{j}": F.floor(F.col(side + c) / F.lit(w)).cast("bigint")
-                               for j, c in enumerate(g)})
-
-    data_cols = ["__id"] + xs
-    other = pts.select(*[F.col(c).alias(f"b{c}") for c in data_cols])
-    bxs = [f"b{c}" for c in xs]
-
-    # Pass 1: an upper bound on each point's k-th neighbour distance.
-    remaining = pts
-    bounds = None
-    level = 0
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    while True:
-        w = width * (2 ** level)
-        last = w >= max_span
-        q = cells(remaining, w, "__c")
-        for j in range(len(g)):
-            q = q.withColumn("__o", F.explode(offsets)) \
-                 .withColumn(f"__c{j}", F.col(f"__c{j}") + F.col("__o")).drop("__o")
-        b = cells(other, w, "__c", "b")
-        joined = q.join(b, [f"__c{j}" for j in range(len(g))]) \
-                  .filter(F.col("__id") != F.col("b__id")) \
-                  .withColumn("__d", _distance(xs, bxs))
-        w_rank = Window.partitionBy("__id").orderBy("__d")
-        top = joined.select("__id", "__d").withColumn("__r", F.row_number().over(w_rank)) \
-                    .filter(F.col("__r") <= k)
-        agg = top.groupBy("__id").agg(F.count(F.lit(1)).alias("__cnt"),
-                                      F.max("__d").alias("__bound"))
-        found = agg.filter(F.col("__cnt") >= k) if not last else agg
-        found = found.select("__id", "__bound")
-        bounds = found if bounds is None else bounds.unionByName(found)
-        if last:
-            break
-        remaining = remaining.join(found, "__id", "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-        level += 1
-    bounds = bounds.checkpoint()
-
-    # Pass 2: all points within the bound along every grid coordinate.
-    q = pts.join(bounds, "__id")
-    for j, c in enumerate(g):
-        lo = F.floor((F.col(c) - F.col("__bound")) / F.lit(width)).cast("bigint")
-        hi = F.floor((F.col(c) + F.col("__bound")) / F.lit(width)).cast("bigint")
-        q = q.withColumn(f"__c{j}", F.explode(F.sequence(lo, hi)))
-    b = cells(other, width, "__c", "b")
-    cand = q.join(b, [f"__c{j}" for j in range(len(g))]) \
-            .filter(F.col("__id") != F.col("b__id")) \
-            .withColumn("__d", _distance(xs, bxs)) \
-            .filter(F.col("__d") <= F.col("__bound"))
-    w_final = Window.partitionBy("__id").orderBy("__d", "b__id")
-    best = cand.select("__id", "b__id", "__d") \
-               .withColumn("rank", F.row_number().over(w_final)).filter(F.col("rank") <= k)
-    found = best.select(F.col("__id").cast("bigint").alias("id"), F.col("rank").cast("int"),
-                        F.col("b__id").cast("bigint").alias("neighbour_id"),
-                        F.col("__d").cast("double").alias("distance"))
-    return found.unionByName(crowd_rows)
+    src = points.select(F.col(id_col).cast("bigint").alias("__id"),
+                        *[F.col(d).cast("double").alias(x) for d, x in zip(dims, xs, strict=True)]).dropna()
+    # The points are read by every pass below; materialise them once.
+    ranked = src.withColumn("__r", F.row_number().over(
+        Window.partitionBy(*xs).orderBy("__id"))).checkpoint()
+    pts = ranked.filter(F.col("__r") <= k + 1).drop("__r")
+    lowest = ranked.filter(F.col("__r") <= k).select(F.col("__id").alias("__nid"), F.col("__r").alias("__nr"), *xs)
+    crowd_rows = ranked.filter(F.col("__r") > k + 1).drop("__r").join(lowest, xs).select(
+        F.col("__id").alias("id"), F.col("__nr").cast("int").alias("rank"),
+        F.col("__nid").alias("neighbour_id"), F.lit(0.0).alias("distance"))
+
+    wanted = min(pts.count() // region + 1, SAMPLE // PER_REGION)
+    sample = pts.orderBy(F.xxhash64("__id"), "__id").limit(wanted * PER_REGION).select(*xs).toPandas()
+    regions = Regions(sample.to_numpy(float).reshape(-1, len(xs)), wanted)
+    tasks = regions.n // 4 + 1
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b.assign(region=regions.home(b[xs].to_numpy()))
+
+    def at_home(own: pd.DataFrame) -> pd.DataFrame:
+        ids, x = own["__id"].to_numpy(), own[xs].to_numpy()
+        row, near, distance = map(np.concatenate, zip(*_nearest(ids, x, ids, x, k), strict=True))
+        ends = np.searchsorted(row, np.arange(len(own)), "right")
+        full = np.diff(ends, prepend=0) == k
+        bound = np.full(len(own), np.inf)
+        bound[full] = distance[ends[full] - 1]
+        return own.assign(bound=bound, near=np.split(near, ends)[:-1], apart=np.split(distance, ends)[:-1])
+
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            home = b["region"].to_numpy()
+            for other, rows in regions.within(b[xs].to_numpy(), b["bound"].to_numpy()):
+                rows = rows[home[rows] != other]
+                if len(rows):
+                    yield b.iloc[rows].assign(region=other)
+
+    def abroad(guests: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        ids = guests["__id"].to_numpy()
+        found = [(ids[row], near, distance) for row, near, distance in _nearest(
+            ids, guests[xs].to_numpy(), own["__id"].to_numpy(), own[xs].to_numpy(), k, guests["bound"].to_numpy())]
+        return pd.DataFrame(dict(zip(("id", "neighbour_id", "distance"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+                            if found else {"id": [], "neighbour_id": [], "distance": []})
+
+    columns = "__id bigint, " + "".join(f"{x} double, " for x in xs) + "region bigint"
+    placed = pts.mapInPandas(place, columns).repartition(tasks, "region")
+    home = placed.groupBy("region").applyInPandas(
+        at_home, f"{columns}, bound double, near array<bigint>, apart array<double>").checkpoint()
+    guests = home.drop("near", "apart").mapInPandas(visits, f"{columns}, bound double").repartition(tasks, "region")
+    further = guests.groupBy("region").cogroup(placed.groupBy("region")).applyInPandas(
+        abroad, "id bigint, neighbour_id bigint, distance double")
+    nearby = home.select(F.col("__id").alias("id"), F.explode(F.arrays_zip("near", "apart")).alias("n")) \
+                 .select("id", F.col("n.near").alias("neighbour_id"), F.col("n.apart").alias("distance"))
+    best = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    found = nearby.unionByName(further).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return found.select("id", F.col("rank").cast("int"), "neighbour_id", "distance").unionByName(crowd_rows)

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dexforge.operators import relational as R
@@ -99,6 +100,19 @@ def test_exact_knn_matches_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_exact_knn_over_many_regions(spark):
+    rnd = np.random.default_rng(3)
+    x = rnd.normal(80, 30, (3_000, 6)).round()
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(x.tolist())], ["id", *"abcdef"])
+    got = exact_knn(points, "id", list("abcdef"), k=5, region=200)
+    found = {(r.id, r["rank"]): (r.neighbour_id, r.distance) for r in got.collect()}
+    for i, p in enumerate(x):
+        apart = np.sqrt(((x - p) ** 2).sum(axis=1))
+        apart[i] = np.inf
+        assert [found[i, r + 1] for r in range(5)] == [(j, apart[j]) for j in np.lexsort((np.arange(len(x)), apart))[:5].tolist()]
+    assert len(found) == 15_000
+
+
 def test_similar_sets_finds_near_copies_and_exact_jaccard(spark):
     rnd = random.Random(11)
     vocab = [f"w{i}" for i in range(400)]
